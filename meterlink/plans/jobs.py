@@ -451,3 +451,41 @@ def ingest_reading_csv(spark: SparkSession, base: str) -> DataFrame:
 
 def reading_csv_rejects(spark: SparkSession, base: str) -> DataFrame:
     return _csv_ingest(spark, base)[1]
+
+
+# -- incremental and streaming ----------------------------------------------------------
+
+def upsert_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed clean readings table built by merging arrival-day batches in order."""
+    from meterlink.streaming import keyed
+
+    rows = C.clean_rows(_readings(spark, base)).select("node", "l1", "data_time", "u", "ir", "ix", "received_at")
+    return keyed.upsert_by_arrival_day(spark, rows, run_dir(spark, "upsert_readings"))
+
+
+def _feed(base: str) -> str:
+    return f"{base.rstrip('/')}/meter_readings.parquet"
+
+
+def readings_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the raw feed into a bronze table (late rows to a side table)."""
+    from meterlink.streaming import feeds
+
+    schema = _readings(spark, base).schema
+    return feeds.ingest_bronze(spark, _feed(base), run_dir(spark, "bronze"), schema).bronze
+
+
+def stream_area_voltage_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming hourly per-area mean voltage with a 48-hour late cutoff."""
+    from meterlink.streaming import feeds
+
+    schema = _readings(spark, base).schema
+    return feeds.area_voltage_windows(spark, _feed(base), T.meters(spark, base), run_dir(spark, "windows"), schema)
+
+
+def corr_upper_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """The per-area pair table kept current while the feed streams in."""
+    from meterlink.streaming import feeds
+
+    schema = _readings(spark, base).schema
+    return feeds.pair_table_incremental(spark, _feed(base), T.meters(spark, base), run_dir(spark, "pairs_stream"), schema)

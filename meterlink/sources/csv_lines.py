@@ -97,12 +97,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), ",", -1)
     data = data.withColumn("_f", fields)
     n = F.size("_f")
-    count_ok = (n == 7) | ((n == 8) & (F.trim(F.element_at("_f", 8)) == ""))
+    count_ok = (n == 7) | ((n == 8) & (F.trim(F.try_element_at("_f", F.lit(8))) == ""))
 
     def field(name: str) -> Column:
         # Position of the name in the file's header (1-based).
         pos = F.array_position(F.col("_hdr"), F.lit(name)).cast("int")
-        return F.trim(F.element_at(F.col("_f"), pos))
+        return F.trim(F.try_element_at(F.col("_f"), pos))
 
     lv, node, l1, dt, u, ir, ix = (field(n_) for n_ in READINGS_CSV_HEADER)
     u_null = (u == "") | (u == "NaN")
