@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlink.schema import FEATURES
 
-# A pivot of the covariance Cholesky factor below this share of its column's
+# A pivot (Schur complement) of the covariance elimination below this share of its column's
 # variance marks the column as linearly dependent on the earlier ones.
 PIVOT_EPS = 1e-10
 
@@ -76,58 +76,45 @@ def ols_solve(df: DataFrame, names: tuple[str, ...], k: int = len(FEATURES)) ->
     """Solve the normal equations aggregated by :func:`ols_aggs`.
 
     Adds ``rsquare``, ``b0`` and one coefficient per feature under ``names``
-    and drops the working columns.  The covariance matrix is factored by a
-    Cholesky decomposition unrolled into Column expressions; a pivot that
-    vanishes (collinear or constant feature, fewer rows than parameters) gives
-    that coefficient 0, so the fitted values are still the least-squares
-    projection and R squared is that of the best fit.
+    and drops the working columns.  The augmented covariance matrix
+    [S | s_xy] is reduced by Gauss-Jordan elimination in column order, written
+    as one higher-order ``aggregate`` over the column index, so the whole solve
+    is a single projection evaluated per aggregated row.  A pivot that
+    vanishes (its Schur complement at most PIVOT_EPS of the column's variance:
+    collinear or constant feature, fewer rows than parameters) drops that
+    column with coefficient 0, so the fitted values are still the
+    least-squares projection and R squared is that of the best fit.
     """
-    s = {}
-    for i in range(k):
-        for j in range(i, k):
-            s[(i, j)] = s[(j, i)] = F.col(f"ols_s{i}{j}")
-
-    # Cholesky factor L (lower), written column by column.
-    cols: dict[str, Column] = {}
-    out = df
-    for j in range(k):
-        d = s[(j, j)]
-        for m in range(j):
-            d = d - F.col(f"ols_l{j}{m}") * F.col(f"ols_l{j}{m}")
-        pivot = F.when((s[(j, j)] > 0) & (d > F.lit(PIVOT_EPS) * s[(j, j)]), F.sqrt(d))
-        out = out.withColumn(f"ols_l{j}{j}", pivot)
-        cols = {}
-        for i in range(j + 1, k):
-            num = s[(i, j)]
-            for m in range(j):
-                num = num - F.col(f"ols_l{i}{m}") * F.col(f"ols_l{j}{m}")
-            cols[f"ols_l{i}{j}"] = F.coalesce(num / F.col(f"ols_l{j}{j}"), F.lit(0.0))
-        if cols:
-            out = out.withColumns(cols)
-
-    # Forward substitution: L c = s_xy.
-    for j in range(k):
-        num = F.col(f"ols_s{j}y")
-        for m in range(j):
-            num = num - F.col(f"ols_l{j}{m}") * F.col(f"ols_c{m}")
-        out = out.withColumn(f"ols_c{j}", F.coalesce(num / F.col(f"ols_l{j}{j}"), F.lit(0.0)))
-
-    # Back substitution: L^T beta = c.
-    for j in reversed(range(k)):
-        num = F.col(f"ols_c{j}")
-        for m in range(j + 1, k):
-            num = num - F.col(f"ols_l{m}{j}") * F.col(f"ols_beta{m}")
-        out = out.withColumn(f"ols_beta{j}", F.coalesce(num / F.col(f"ols_l{j}{j}"), F.lit(0.0)))
-
+    def s(i: int, j: int) -> str:
+        a, b = min(i, j), max(i, j)
+        return f"ols_s{a}{b}"
+
+    rows = ", ".join(
+        "array(" + ", ".join([s(i, j) for j in range(k)] + [f"ols_s{i}y"]) + ")" for i in range(k)
+    )
+    diag = "array(" + ", ".join(s(i, i) for i in range(k)) + ")"
+    eps = repr(PIVOT_EPS)
+    step = f"""
+        CASE WHEN d[j] > 0 AND m[j][j] > {eps} * d[j] THEN
+            transform(m, (r, i) -> CASE WHEN i = j THEN transform(r, v -> v / m[j][j])
+                                         ELSE transform(r, (v, c) -> v - r[j] / m[j][j] * m[j][c]) END)
+        ELSE
+            transform(m, (r, i) -> CASE WHEN i = j THEN transform(r, v -> 0D)
+                                         ELSE transform(r, (v, c) -> CASE WHEN c = j THEN 0D ELSE v END) END)
+        END"""
+    solved = f"aggregate(sequence(0, {k - 1}), array({rows}), (m, j) -> {step.replace('d[j]', '_d[j]')})"
+    # Bind the diagonal once so the lambda can read it.
+    solved = solved.replace("_d[j]", f"element_at({diag}, j + 1)")
+    out = df.withColumn("ols_beta", F.expr(f"transform({solved}, r -> r[{k}])"))
+    beta = [F.col("ols_beta")[j] for j in range(k)]
     explained = F.lit(0.0)
-    for j in range(k):
-        explained = explained + F.col(f"ols_c{j}") * F.col(f"ols_c{j}")
-    rsq = F.when(F.col("ols_syy") > 0, F.least(F.lit(1.0), explained / F.col("ols_syy")))
     b0 = F.col("ols_my")
     for j in range(k):
-        b0 = b0 - F.col(f"ols_beta{j}") * F.col(f"ols_m{j}")
+        explained = explained + beta[j] * F.col(f"ols_s{j}y")
+        b0 = b0 - beta[j] * F.col(f"ols_m{j}")
+    rsq = F.when(F.col("ols_syy") > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), explained / F.col("ols_syy"))))
     result = {"rsquare": rsq, "b0": b0}
     for j, name in enumerate(names):
-        result[name] = F.col(f"ols_beta{j}")
+        result[name] = beta[j]
     out = out.withColumns(result)
     return out.drop(*[c for c in out.columns if c.startswith("ols_")])

@@ -99,17 +99,26 @@ def all_pair_features(points: DataFrame) -> DataFrame:
     )
 
 
-def merge_features(points: DataFrame, merges: DataFrame) -> DataFrame:
+def merge_features(points: DataFrame, merges: DataFrame, older: DataFrame | None = None) -> DataFrame:
     """Regression rows of the chosen pair of every area.
 
     ``merges`` has one row per area: (area_id, node_x, node_y).  Both sides
-    are semi-selected from the points by a join with ``merges`` (small: one
-    row per area) and then joined on the shared points.
+    are selected by a semi join with ``merges`` (one row per area, small next
+    to the readings) from the points and, when given, from the ``older``
+    synthesized readings separately, so the large points table is only
+    filtered, never reshuffled; the two small sides are then joined on their
+    shared points.
     """
     m = merges.select("area_id", "node_x", "node_y")
-    x = points.join(m.select("area_id", F.col("node_x").alias("node")), ["area_id", "node"], "left_semi")
-    y = points.join(m.select("area_id", F.col("node_y").alias("node")), ["area_id", "node"], "left_semi")
-    return features_on_points(_x_side(x), _y_side(y), list(POINT_KEY)).select(
+
+    def side(col: str) -> DataFrame:
+        keys = m.select("area_id", F.col(col).alias("node"))
+        rows = points.join(keys, ["area_id", "node"], "left_semi")
+        if older is not None:
+            rows = rows.unionByName(older.select(*points.columns).join(keys, ["area_id", "node"], "left_semi"))
+        return rows
+
+    return features_on_points(_x_side(side("node_x")), _y_side(side("node_y")), list(POINT_KEY)).select(
         "area_id", *FEATURE_COLUMNS
     )
 

@@ -14,8 +14,8 @@ Synthesized parents get ids -1, -2, ... in merge order within their area
 (meter ids are positive, so they never collide) and level ``round + 2``.
 
 State lives in written tables under ``state_dir``: the points (once), and per
-round the merges, fits, parent readings, active nodes and pair table, each in
-a folder unique to the attempt.  A ``progress`` table gains one row per
+round the merges, the parent readings with their phase's fit, the active
+nodes and the pair table, each in a folder unique to the attempt.  A ``progress`` table gains one row per
 finished round, naming the attempt; a restarted run reads it and continues
 after the last finished round, so a stop at any moment loses at most the
 round in flight and never mixes partial output into the result.
@@ -26,7 +26,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -36,6 +36,8 @@ from meterlink.operators import regress as R
 from meterlink.operators.pairs import POINT_KEY, corr_upper
 
 POINT_COLUMNS = ("area_id", "node", "l1", "data_time", "u", "ir", "ix")
+FIT_COLUMNS = ("node1", "node2", "rsquare", "b0", "b1", "r1", "x1", "r2", "x2")
+PARENT_COLUMNS = (*POINT_COLUMNS, "lv", *FIT_COLUMNS)
 AREA = ("area_id",)
 FIT_KEYS = ("area_id", "node1", "node2")
 
@@ -227,34 +229,35 @@ class Clustering:
             attempt = uuid.uuid4().hex[:12]
             out = self._round_dir(round_no, attempt)
 
-            _write(pick_merges(edges, nodes, round_no), f"{out}/merges")
-            merges = _read(spark, f"{out}/merges")
-            if merges.limit(1).count() == 0:
+            seen = Observation(f"merges_{attempt}")
+            picked = pick_merges(edges, nodes, round_no).observe(seen, F.count(F.lit(1)).alias("rows"))
+            _write(picked, f"{out}/merges")
+            if seen.get["rows"] == 0:
                 break
+            merges = _read(spark, f"{out}/merges")
 
             older = _read(spark, parent_dirs[0]) if parent_dirs else None
             if older is not None and len(parent_dirs) > 1:
                 older = spark.read.parquet(*parent_dirs)
-            readings = pts if older is None else pts.unionByName(older.select(*POINT_COLUMNS))
-
-            features = R.merge_features(readings, merges).persist()
-            _write(R.fit(features, keys=FIT_KEYS), f"{out}/fits")
-            fits = _read(spark, f"{out}/fits")
-
+            older_pts = None if older is None else older.select(*POINT_COLUMNS)
+            features = R.merge_features(pts, merges, older_pts)
+            fits = R.fit(features, keys=FIT_KEYS)
             m = merges.select(
                 "area_id", F.col("node_x").alias("node1"), F.col("node_y").alias("node2"), "parent_id", "level"
             )
             pwp = R.with_params(features, fits, keys=FIT_KEYS).join(m, ["area_id", "node1", "node2"])
-            parents = M.parent_readings(pwp, F.col("parent_id"), F.col("level"), keys=AREA)
-            _write(parents.select(*POINT_COLUMNS, "lv"), f"{out}/parents")
-            features.unpersist()
-            new_parents = _read(spark, f"{out}/parents")
+            # Parent readings carry their phase's fit, so one write keeps both.
+            parents = M.parent_readings(pwp, F.col("parent_id"), F.col("level"), keys=(*AREA, *FIT_COLUMNS))
+            _write(parents.select(*PARENT_COLUMNS), f"{out}/parents")
+            new_parents = _read(spark, f"{out}/parents").select(*POINT_COLUMNS)
 
             _write(next_nodes(nodes, merges), f"{out}/nodes")
             after = _read(spark, f"{out}/nodes")
 
             if self.recompute:
-                all_readings = readings.unionByName(new_parents.select(*POINT_COLUMNS))
+                all_readings = pts.unionByName(new_parents.select(*POINT_COLUMNS))
+                if older_pts is not None:
+                    all_readings = all_readings.unionByName(older_pts)
                 new_edges = all_edges(all_readings, after)
             else:
                 touched = merges.select("area_id", "node_x", "node_y")
@@ -267,7 +270,7 @@ class Clustering:
                         & ~F.col("node_y").isin(F.col("_mx"), F.col("_my"))
                     )
                 ).drop("_mx", "_my")
-                fresh = oriented_edges(parent_edges(new_parents, pts, older, after), after)
+                fresh = oriented_edges(parent_edges(new_parents, pts, older_pts, after), after)
                 new_edges = keep.unionByName(fresh)
             _write(new_edges, f"{out}/edges")
 
@@ -287,7 +290,10 @@ class Clustering:
         if done:
             dirs = [self._round_dir(r, a) for r, a in done]
             merges = spark.read.parquet(*[f"{d}/merges" for d in dirs])
-            fits = spark.read.parquet(*[f"{d}/fits" for d in dirs])
+            parents = spark.read.parquet(*[f"{d}/parents" for d in dirs])
+            fits = parents.select(
+                "area_id", "node1", "node2", F.col("l1").alias("phase"), *FIT_COLUMNS[2:]
+            ).distinct()
             last = dirs[-1]
         else:
             schema = "area_id bigint, round int, node_x bigint, node_y bigint, slot_x int, slot_y int, n bigint, corr double, parent_id bigint, level int"
@@ -301,15 +307,26 @@ class Clustering:
             "area_id", "round", F.col("node_x").alias("node1"), F.col("node_y").alias("node2"),
             "node_x", "node_y", "parent_id",
         )
-        fits_r = fits.join(merges.select("area_id", "round", F.col("node_x").alias("node1"), F.col("node_y").alias("node2")), list(FIT_KEYS))
-        prim = M.primary_rows(fits_r.drop("round"), mk, keys=FIT_KEYS)
+        prim = M.primary_rows(fits, mk, keys=FIT_KEYS)
         primary = M.number_primary(prim, partition=AREA)
-        sec = M.secondary_rows(fits_r.drop("round"), mk, keys=FIT_KEYS)
+        sec = M.secondary_rows(fits, mk, keys=FIT_KEYS)
         secondary = M.number_secondary(sec, partition=AREA, order_prefix=("round",))
         roots = _read(spark, f"{last}/nodes").select("area_id", "node", "slot")
         return ClusterResult(primary, secondary, roots, merges, len(done), self.state_dir)
 
 
+def _edges_after(self, rounds: int) -> DataFrame:
+    """The pair table after ``rounds`` finished rounds (0: the initial one)."""
+    done = self._progress()
+    if rounds == 0 or not done:
+        return _read(self.spark, f"{self.state_dir}/start/edges")
+    r, a = done[min(rounds, len(done)) - 1]
+    return _read(self.spark, f"{self._round_dir(r, a)}/edges")
+
+
+Clustering.edges_after = _edges_after
+
+
 def cluster(spark: SparkSession, points: DataFrame, state_dir: str, recompute: bool = False, max_rounds: int | None = None) -> ClusterResult:
     """Cluster every area of ``points`` from scratch."""
     return Clustering(spark, state_dir, recompute=recompute).run(points, max_rounds=max_rounds)

@@ -380,11 +380,7 @@ def corr_update(spark: SparkSession, base: str) -> DataFrame:
     pts = _points(spark, base)
     state = run_dir(spark, "corr_update")
     CL.cluster(spark, pts, state, max_rounds=1)
-    done = CL.Clustering(spark, state)._progress()
-    if not done:
-        return spark.read.parquet(f"{state}/start/edges")
-    r, a = done[-1]
-    return spark.read.parquet(f"{CL.Clustering(spark, state)._round_dir(r, a)}/edges")
+    return CL.Clustering(spark, state).edges_after(1)
 
 
 # -- clustering -----------------------------------------------------------------
