@@ -73,12 +73,14 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def clean_drop_counts(readings: DataFrame) -> DataFrame:
+def clean_drop_counts(readings: DataFrame, kept_rows: DataFrame | None = None) -> DataFrame:
     """Rows dropped by each cleaning check, in check order: (check, rows).
 
     Each row counts only under its first failed check; ``superseded`` counts
     rows that passed every check but lost to a newer version of their key,
-    and ``kept`` the rows of the cleaned table.
+    and ``kept`` the rows of the cleaned table.  Pass the cleaned table as
+    ``kept_rows`` when it is already written, so it is counted rather than
+    computed again.
     """
     lv_ok = F.coalesce(F.col("lv") == 1, F.lit(False))
     ph_ok = F.coalesce(valid_phase("l1"), F.lit(False))
@@ -90,7 +92,8 @@ def clean_drop_counts(readings: DataFrame) -> DataFrame:
         .otherwise("superseded")
         .alias("check")
     ).groupBy("check").agg(F.count(F.lit(1)).alias("rows"))
-    kept = clean_readings(readings).agg(F.count(F.lit(1)).alias("rows"))
+    cleaned = kept_rows if kept_rows is not None else clean_readings(readings)
+    kept = cleaned.agg(F.count(F.lit(1)).alias("rows"))
     lost = checks.unionByName(kept.select(F.lit("superseded").alias("check"), (-F.col("rows")).alias("rows")))
     return lost.groupBy("check").agg(F.sum("rows").alias("rows")).unionByName(
         kept.select(F.lit("kept").alias("check"), "rows")

@@ -185,8 +185,9 @@ class Clustering:
         pts = _read(self.spark, f"{self.state_dir}/points")
         return pts.repartition(*POINT_KEY).persist()
 
-    def start(self, points: DataFrame) -> None:
-        """Write the points and the round-0 nodes and pair table."""
+    def start(self, points: DataFrame) -> DataFrame:
+        """Write the points and the round-0 nodes and pair table; return the
+        written points, partitioned on the point key and cached for the rounds."""
         _write(points.select(*POINT_COLUMNS), f"{self.state_dir}/points")
         pts = self._points()
         nodes = initial_nodes(pts)
@@ -194,7 +195,7 @@ class Clustering:
         _write(nodes, f"{start_dir}/nodes")
         nodes = _read(self.spark, f"{start_dir}/nodes")
         _write(oriented_edges(corr_upper(pts), nodes), f"{start_dir}/edges")
-        pts.unpersist()
+        return pts
 
     def run(self, points: DataFrame | None = None, max_rounds: int | None = None) -> ClusterResult:
         """Run rounds until no area can merge (or ``max_rounds`` more are done).
@@ -202,10 +203,8 @@ class Clustering:
         With ``points`` a new clustering starts; without, the stored state is
         resumed after its last finished round.
         """
-        if points is not None:
-            self.start(points)
+        pts = self.start(points) if points is not None else self._points()
         done = self._progress()
-        pts = self._points()
         try:
             self._rounds(pts, done, max_rounds)
         finally:

@@ -39,10 +39,22 @@ def _points(spark: SparkSession, base: str, plausible: bool = False) -> DataFram
     return P.area_points(_readings(spark, base), T.meters(spark, base), plausible=plausible)
 
 
+def _area_nodes(spark: SparkSession, base: str, plausible: bool = False) -> DataFrame:
+    """(area_id, node) of every registered meter with a usable reading.
+
+    Which meters have points does not depend on which version of a reading
+    key is current, so the per-key de-duplication of :func:`_points` is
+    skipped: one aggregation over (area_id, node) instead of a window over
+    every reading key.
+    """
+    rows = C.clean_rows(_readings(spark, base)) if plausible else C.usable_rows(_readings(spark, base))
+    return G.with_area(rows.select("node"), T.meters(spark, base)).select("area_id", "node").distinct()
+
+
 def default_pair(spark: SparkSession, base: str) -> tuple[int, int]:
     """The two lowest meter ids of the lowest area id with at least two meters
     having usable readings."""
-    slots = G.node_slots(_points(spark, base))
+    slots = G.node_slots(_area_nodes(spark, base))
     big = slots.groupBy("area_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     first = big.agg(F.min("area_id")).first()[0]
     if first is None:
@@ -53,8 +65,8 @@ def default_pair(spark: SparkSession, base: str) -> tuple[int, int]:
 
 def default_area(spark: SparkSession, base: str, min_meters: int = 3, plausible: bool = True) -> int:
     """The lowest area id with at least ``min_meters`` meters with readings."""
-    pts = _points(spark, base, plausible=plausible)
-    counts = pts.groupBy("area_id").agg(F.countDistinct("node").alias("k")).where(F.col("k") >= min_meters)
+    nodes = _area_nodes(spark, base, plausible=plausible)
+    counts = nodes.groupBy("area_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= min_meters)
     first = counts.agg(F.min("area_id")).first()[0]
     if first is None:
         raise ValueError(f"no area has {min_meters} meters with readings")
@@ -117,8 +129,9 @@ def clean_readings(spark: SparkSession, base: str) -> DataFrame:
     readings = _readings(spark, base)
     out = run_dir(spark, "clean_readings")
     C.clean_readings(readings).write.parquet(f"{out}/readings")
-    C.clean_drop_counts(readings).write.parquet(f"{out}/drop_counts")
-    return spark.read.parquet(f"{out}/readings")
+    kept = spark.read.parquet(f"{out}/readings")
+    C.clean_drop_counts(readings, kept).write.parquet(f"{out}/drop_counts")
+    return kept
 
 
 def dedup_exact_rows(spark: SparkSession, base: str) -> DataFrame:
