@@ -25,6 +25,9 @@ from meterlink.schema import PHASES
 
 POINT_KEY = ("area_id", "l1", "data_time")
 
+# Salt column of the per-meter layout of the points (see :func:`by_node`).
+NODE_SALT = "node_salt"
+
 
 def area_points(readings: DataFrame, meters: DataFrame, plausible: bool = False) -> DataFrame:
     """Current usable readings of registered meters with their area.
@@ -41,6 +44,33 @@ def area_points(readings: DataFrame, meters: DataFrame, plausible: bool = False)
     return latest.select("area_id", "node", "l1", "data_time", "u", "ir", "ix")
 
 
+def by_node(points: DataFrame, salts: int) -> DataFrame:
+    """The points laid out for selecting whole meters.
+
+    Hash-partitioned on (area_id, node, salt), the salt being a hash of the
+    point's (l1, data_time) modulo ``salts``: a meter's rows are spread over
+    ``salts`` partitions, so even a meter holding a large share of all rows
+    does not land in one task.  :func:`rows_of_nodes` selects meters from
+    this layout by shuffling only the (small) list of wanted meters.
+    """
+    salt = F.pmod(F.xxhash64("l1", "data_time"), F.lit(salts)).cast("int")
+    return points.withColumn(NODE_SALT, salt).repartition("area_id", "node", NODE_SALT)
+
+
+def rows_of_nodes(points: DataFrame, wanted: DataFrame, salts: int | None = None) -> DataFrame:
+    """Rows of ``points`` whose (area_id, node) is in ``wanted``.
+
+    With ``salts``, ``points`` is the :func:`by_node` layout: each wanted
+    meter is repeated once per salt and the semi join runs on
+    (area_id, node, salt), which the points are already partitioned by.
+    """
+    keys = wanted.select("area_id", "node")
+    if salts is None:
+        return points.join(keys, ["area_id", "node"], "left_semi")
+    salted = keys.withColumn(NODE_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return points.join(salted, ["area_id", "node", NODE_SALT], "left_semi").drop(NODE_SALT)
+
+
 def _sides(points: DataFrame, cols: tuple[str, ...] = ("u",)) -> tuple[DataFrame, DataFrame]:
     x = points.select(*POINT_KEY, F.col("node").alias("node_x"), *[F.col(c).alias(f"{c}_x") for c in cols])
     y = points.select(*POINT_KEY, F.col("node").alias("node_y"), *[F.col(c).alias(f"{c}_y") for c in cols])

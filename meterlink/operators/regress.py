@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterlink.functions.readings import is_number
 from meterlink.functions.stats import ols_aggs, ols_solve
-from meterlink.operators.pairs import POINT_KEY, two_meter_points
+from meterlink.operators.pairs import NODE_SALT, POINT_KEY, rows_of_nodes, two_meter_points
 
 FEATURE_COLUMNS = ("node1", "node2", "data_time", "l1", "u1", "ir1", "ix1", "u2", "ir2", "ix2")
 COEFFICIENTS = ("b1", "r1", "x1", "r2", "x2")
@@ -99,23 +99,26 @@ def all_pair_features(points: DataFrame) -> DataFrame:
     )
 
 
-def merge_features(points: DataFrame, merges: DataFrame, older: DataFrame | None = None) -> DataFrame:
+def merge_features(
+    points: DataFrame, merges: DataFrame, older: DataFrame | None = None, salts: int | None = None
+) -> DataFrame:
     """Regression rows of the chosen pair of every area.
 
     ``merges`` has one row per area: (area_id, node_x, node_y).  Both sides
-    are selected by a semi join with ``merges`` (one row per area, small next
-    to the readings) from the points and, when given, from the ``older``
-    synthesized readings separately, so the large points table is only
-    filtered, never reshuffled; the two small sides are then joined on their
-    shared points.
+    are selected by a semi join with ``merges`` from the points and, when
+    given, from the ``older`` synthesized readings separately; the two small
+    sides are then joined on their shared points.  With ``salts`` the points
+    are in the :func:`meterlink.operators.pairs.by_node` layout, so only the
+    merge list moves even when it is too large to broadcast.
     """
     m = merges.select("area_id", "node_x", "node_y")
+    cols = [c for c in points.columns if c != NODE_SALT]
 
     def side(col: str) -> DataFrame:
         keys = m.select("area_id", F.col(col).alias("node"))
-        rows = points.join(keys, ["area_id", "node"], "left_semi")
+        rows = rows_of_nodes(points, keys, salts).select(*cols)
         if older is not None:
-            rows = rows.unionByName(older.select(*points.columns).join(keys, ["area_id", "node"], "left_semi"))
+            rows = rows.unionByName(rows_of_nodes(older.select(*cols), keys))
         return rows
 
     return features_on_points(_x_side(side("node_x")), _y_side(side("node_y")), list(POINT_KEY)).select(

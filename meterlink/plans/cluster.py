@@ -33,7 +33,7 @@ from pyspark.sql.utils import AnalysisException
 from meterlink.functions.stats import pearson_aggs, with_pearson
 from meterlink.operators import merge as M
 from meterlink.operators import regress as R
-from meterlink.operators.pairs import POINT_KEY, corr_upper
+from meterlink.operators.pairs import POINT_KEY, by_node, corr_upper
 
 POINT_COLUMNS = ("area_id", "node", "l1", "data_time", "u", "ir", "ix")
 FIT_COLUMNS = ("node1", "node2", "rsquare", "b0", "b1", "r1", "x1", "r2", "x2")
@@ -41,6 +41,9 @@ PARENT_COLUMNS = (*POINT_COLUMNS, "lv", *FIT_COLUMNS)
 AREA = ("area_id",)
 FIT_KEYS = ("area_id", "node1", "node2")
 
+# Partitions each meter's points are spread over in the per-meter layout.
+NODE_SALTS = 16
+
 
 @dataclass
 class ClusterResult:
@@ -205,13 +208,23 @@ class Clustering:
         """
         pts = self.start(points) if points is not None else self._points()
         done = self._progress()
+        pts_by_node = by_node(pts, NODE_SALTS).persist()
         try:
-            self._rounds(pts, done, max_rounds)
+            self._rounds(pts, pts_by_node, done, max_rounds)
         finally:
+            pts_by_node.unpersist()
             pts.unpersist()
         return self.result()
 
-    def _rounds(self, pts: DataFrame, done: list[tuple[int, str]], max_rounds: int | None) -> None:
+    def _rounds(
+        self, pts: DataFrame, pts_by_node: DataFrame, done: list[tuple[int, str]], max_rounds: int | None
+    ) -> None:
+        """Run rounds after the ``done`` ones.
+
+        ``pts`` is partitioned on the point key, for joining parents with the
+        points they share; ``pts_by_node`` on (area, meter, salt), for picking
+        the merged meters' rows.  Neither moves during a round.
+        """
         spark = self.spark
         if done:
             last_round, last_attempt = done[-1]
@@ -239,7 +252,7 @@ class Clustering:
             if older is not None and len(parent_dirs) > 1:
                 older = spark.read.parquet(*parent_dirs)
             older_pts = None if older is None else older.select(*POINT_COLUMNS)
-            features = R.merge_features(pts, merges, older_pts)
+            features = R.merge_features(pts_by_node, merges, older_pts, salts=NODE_SALTS)
             fits = R.fit(features, keys=FIT_KEYS)
             m = merges.select(
                 "area_id", F.col("node_x").alias("node1"), F.col("node_y").alias("node2"), "parent_id", "level"
