@@ -44,17 +44,21 @@ def area_points(readings: DataFrame, meters: DataFrame, plausible: bool = False)
     return latest.select("area_id", "node", "l1", "data_time", "u", "ir", "ix")
 
 
-def by_node(points: DataFrame, salts: int) -> DataFrame:
+def by_node(points: DataFrame, salts: int, partitions: int | None = None) -> DataFrame:
     """The points laid out for selecting whole meters.
 
     Hash-partitioned on (area_id, node, salt), the salt being a hash of the
     point's (l1, data_time) modulo ``salts``: a meter's rows are spread over
     ``salts`` partitions, so even a meter holding a large share of all rows
     does not land in one task.  :func:`rows_of_nodes` selects meters from
-    this layout by shuffling only the (small) list of wanted meters.
+    this layout by shuffling only the (small) list of wanted meters.  A
+    fixed ``partitions`` keeps several frames in this layout co-partitioned.
     """
     salt = F.pmod(F.xxhash64("l1", "data_time"), F.lit(salts)).cast("int")
-    return points.withColumn(NODE_SALT, salt).repartition("area_id", "node", NODE_SALT)
+    salted = points.withColumn(NODE_SALT, salt)
+    if partitions:
+        return salted.repartition(partitions, "area_id", "node", NODE_SALT)
+    return salted.repartition("area_id", "node", NODE_SALT)
 
 
 def rows_of_nodes(points: DataFrame, wanted: DataFrame, salts: int | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql.utils import AnalysisException
 from meterlink.functions.stats import pearson_aggs, with_pearson
 from meterlink.operators import merge as M
 from meterlink.operators import regress as R
-from meterlink.operators.pairs import POINT_KEY, by_node, corr_upper
+from meterlink.operators.pairs import POINT_KEY, by_node, corr_upper, rows_of_nodes
 
 POINT_COLUMNS = ("area_id", "node", "l1", "data_time", "u", "ir", "ix")
 FIT_COLUMNS = ("node1", "node2", "rsquare", "b0", "b1", "r1", "x1", "r2", "x2")
@@ -44,6 +44,9 @@ FIT_KEYS = ("area_id", "node1", "node2")
 # Partitions each meter's points are spread over in the per-meter layout.
 NODE_SALTS = 16
 
+# Rounds after which the cached parts of synthesized readings are compacted.
+COMPACT_EVERY = 8
+
 
 @dataclass
 class ClusterResult:
@@ -125,14 +128,15 @@ def next_nodes(nodes: DataFrame, merges: DataFrame) -> DataFrame:
     return kept.unionByName(born)
 
 
-def parent_edges(parents: DataFrame, points: DataFrame, older_parents: DataFrame | None, nodes_after: DataFrame) -> DataFrame:
+def parent_edges(parents: DataFrame, readings: list[DataFrame], nodes_after: DataFrame) -> DataFrame:
     """Correlations of each new parent with every other active node of its area.
 
-    The parent's readings are joined with the points on shared
-    (area_id, l1, data_time) - the points keep their partitioning, only the
-    parents move - and with earlier parents' readings; moments are aggregated
-    per (area, other node) and kept for active nodes only.  Active nodes
-    without shared points get n = 0 and a null correlation.
+    The parent's readings are joined on shared (area_id, l1, data_time) with
+    each part of ``readings`` (the points and the earlier parents' readings)
+    separately - each part keeps its partitioning, only the parents move -;
+    moments are aggregated per (area, other node) and kept for active nodes
+    only.  Active nodes without shared points get n = 0 and a null
+    correlation.
     """
     p = parents.select(*POINT_KEY, F.col("node").alias("node_x"), F.col("u").alias("u_x"))
 
@@ -140,9 +144,9 @@ def parent_edges(parents: DataFrame, points: DataFrame, older_parents: DataFrame
         o = other.select(*POINT_KEY, F.col("node").alias("node_y"), F.col("u").alias("u_y"))
         return p.join(o, list(POINT_KEY), "inner").where(F.col("node_x") != F.col("node_y"))
 
-    rows = joined(points)
-    if older_parents is not None:
-        rows = rows.unionByName(joined(older_parents))
+    rows = joined(readings[0])
+    for part in readings[1:]:
+        rows = rows.unionByName(joined(part))
     stats = with_pearson(rows.groupBy("area_id", "node_x", "node_y").agg(*pearson_aggs("u_x", "u_y")))
     newborn = parents.select("area_id", F.col("node").alias("node_x")).distinct()
     others = nodes_after.select("area_id", F.col("node").alias("node_y"))
@@ -159,6 +163,54 @@ def all_edges(readings: DataFrame, nodes: DataFrame) -> DataFrame:
     return oriented_edges(corr_upper(active), nodes)
 
 
+class SynthesizedReadings:
+    """Readings of the parents synthesized in earlier rounds, cached in the
+    two layouts of the points with the same partition count.
+
+    Each round adds one part; joins run per part, so no part ever moves
+    (a union of partitioned frames loses its partitioning).  Every
+    :data:`COMPACT_EVERY` rounds the parts are replaced by one part holding
+    only the readings of still-active parents, written to a table first so
+    that the cached part's lineage is one read.
+    """
+
+    def __init__(self, spark: SparkSession, partitions: int):
+        self.spark = spark
+        self.partitions = partitions
+        self.parts: list[tuple[DataFrame, DataFrame]] = []
+
+    def add(self, readings: DataFrame) -> None:
+        rows = readings.select(*POINT_COLUMNS)
+        by_point = rows.repartition(self.partitions, *POINT_KEY).persist()
+        self.parts.append((by_point, by_node(rows, NODE_SALTS, self.partitions).persist()))
+
+    def point_parts(self) -> list[DataFrame]:
+        """The parts partitioned on the point key."""
+        return [p for p, _ in self.parts]
+
+    def node_parts(self) -> list[DataFrame]:
+        """The parts in the salted per-meter layout."""
+        return [n for _, n in self.parts]
+
+    def compact(self, active: DataFrame, path: str) -> None:
+        """Keep only the readings of ``active`` (area_id, node) as one part."""
+        if not self.parts:
+            return
+        kept = [rows_of_nodes(n, active, NODE_SALTS).select(*POINT_COLUMNS) for n in self.node_parts()]
+        rows = kept[0]
+        for k in kept[1:]:
+            rows = rows.unionByName(k)
+        _write(rows, path)
+        self.clear()
+        self.add(_read(self.spark, path))
+
+    def clear(self) -> None:
+        for p, n in self.parts:
+            p.unpersist()
+            n.unpersist()
+        self.parts = []
+
+
 class Clustering:
     """Runs, stops and resumes the clustering of all areas in ``points``.
 
@@ -168,10 +220,11 @@ class Clustering:
     and read back on a resume.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, recompute: bool = False):
+    def __init__(self, spark: SparkSession, state_dir: str, recompute: bool = False, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.recompute = recompute
+        self.compact_every = compact_every
 
     # -- state -------------------------------------------------------------
     def _progress(self) -> list[tuple[int, str]]:
@@ -184,9 +237,12 @@ class Clustering:
     def _round_dir(self, round_no: int, attempt: str) -> str:
         return f"{self.state_dir}/rounds/{round_no:06d}-{attempt}"
 
+    def _partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _points(self) -> DataFrame:
         pts = _read(self.spark, f"{self.state_dir}/points")
-        return pts.repartition(*POINT_KEY).persist()
+        return pts.repartition(self._partitions(), *POINT_KEY).persist()
 
     def start(self, points: DataFrame) -> DataFrame:
         """Write the points and the round-0 nodes and pair table; return the
@@ -208,22 +264,30 @@ class Clustering:
         """
         pts = self.start(points) if points is not None else self._points()
         done = self._progress()
-        pts_by_node = by_node(pts, NODE_SALTS).persist()
+        pts_by_node = by_node(pts, NODE_SALTS, self._partitions()).persist()
+        synthesized = SynthesizedReadings(self.spark, self._partitions())
         try:
-            self._rounds(pts, pts_by_node, done, max_rounds)
+            self._rounds(pts, pts_by_node, synthesized, done, max_rounds)
         finally:
+            synthesized.clear()
             pts_by_node.unpersist()
             pts.unpersist()
         return self.result()
 
     def _rounds(
-        self, pts: DataFrame, pts_by_node: DataFrame, done: list[tuple[int, str]], max_rounds: int | None
+        self,
+        pts: DataFrame,
+        pts_by_node: DataFrame,
+        synthesized: SynthesizedReadings,
+        done: list[tuple[int, str]],
+        max_rounds: int | None,
     ) -> None:
         """Run rounds after the ``done`` ones.
 
         ``pts`` is partitioned on the point key, for joining parents with the
         points they share; ``pts_by_node`` on (area, meter, salt), for picking
-        the merged meters' rows.  Neither moves during a round.
+        the merged meters' rows; ``synthesized`` holds earlier parents'
+        readings in both layouts.  None of them moves during a round.
         """
         spark = self.spark
         if done:
@@ -233,6 +297,11 @@ class Clustering:
             last_round = -1
             cur = f"{self.state_dir}/start"
         parent_dirs = [f"{self._round_dir(r, a)}/parents" for r, a in done]
+        if parent_dirs:
+            # Resuming: the active parents of the finished rounds as one part.
+            resumed = f"{self.state_dir}/resumed-{uuid.uuid4().hex[:12]}"
+            synthesized.add(spark.read.parquet(*parent_dirs))
+            synthesized.compact(_read(spark, f"{cur}/nodes"), resumed)
         ran = 0
         round_no = last_round + 1
         while max_rounds is None or ran < max_rounds:
@@ -248,11 +317,7 @@ class Clustering:
                 break
             merges = _read(spark, f"{out}/merges")
 
-            older = _read(spark, parent_dirs[0]) if parent_dirs else None
-            if older is not None and len(parent_dirs) > 1:
-                older = spark.read.parquet(*parent_dirs)
-            older_pts = None if older is None else older.select(*POINT_COLUMNS)
-            features = R.merge_features(pts_by_node, merges, older_pts, salts=NODE_SALTS)
+            features = R.merge_features([pts_by_node, *synthesized.node_parts()], merges, salts=NODE_SALTS)
             fits = R.fit(features, keys=FIT_KEYS)
             m = merges.select(
                 "area_id", F.col("node_x").alias("node1"), F.col("node_y").alias("node2"), "parent_id", "level"
@@ -268,8 +333,9 @@ class Clustering:
 
             if self.recompute:
                 all_readings = pts.unionByName(new_parents.select(*POINT_COLUMNS))
-                if older_pts is not None:
-                    all_readings = all_readings.unionByName(older_pts)
+                if parent_dirs:
+                    older = spark.read.parquet(*parent_dirs).select(*POINT_COLUMNS)
+                    all_readings = all_readings.unionByName(older)
                 new_edges = all_edges(all_readings, after)
             else:
                 touched = merges.select("area_id", "node_x", "node_y")
@@ -282,10 +348,14 @@ class Clustering:
                         & ~F.col("node_y").isin(F.col("_mx"), F.col("_my"))
                     )
                 ).drop("_mx", "_my")
-                fresh = oriented_edges(parent_edges(new_parents, pts, older_pts, after), after)
+                fresh = oriented_edges(parent_edges(new_parents, [pts, *synthesized.point_parts()], after), after)
                 new_edges = keep.unionByName(fresh)
             _write(new_edges, f"{out}/edges")
 
+            synthesized.add(new_parents)
+            if len(synthesized.parts) >= self.compact_every:
+                synthesized.compact(after, f"{out}/synthesized")
+
             # The round is finished only once this row exists.
             row = spark.createDataFrame([(round_no, attempt)], "round int, attempt string")
             row.write.mode("append").parquet(f"{self.state_dir}/progress")
@@ -339,11 +409,19 @@ def _edges_after(self, rounds: int) -> DataFrame:
 Clustering.edges_after = _edges_after
 
 
-def cluster(spark: SparkSession, points: DataFrame, state_dir: str, recompute: bool = False, max_rounds: int | None = None) -> ClusterResult:
+def cluster(
+    spark: SparkSession, points: DataFrame, state_dir: str, recompute: bool = False,
+    max_rounds: int | None = None, compact_every: int = COMPACT_EVERY,
+) -> ClusterResult:
     """Cluster every area of ``points`` from scratch."""
-    return Clustering(spark, state_dir, recompute=recompute).run(points, max_rounds=max_rounds)
+    run = Clustering(spark, state_dir, recompute=recompute, compact_every=compact_every)
+    return run.run(points, max_rounds=max_rounds)
 
 
-def resume(spark: SparkSession, state_dir: str, recompute: bool = False, max_rounds: int | None = None) -> ClusterResult:
+def resume(
+    spark: SparkSession, state_dir: str, recompute: bool = False,
+    max_rounds: int | None = None, compact_every: int = COMPACT_EVERY,
+) -> ClusterResult:
     """Continue a stopped clustering after its last finished round."""
-    return Clustering(spark, state_dir, recompute=recompute).run(None, max_rounds=max_rounds)
+    run = Clustering(spark, state_dir, recompute=recompute, compact_every=compact_every)
+    return run.run(None, max_rounds=max_rounds)

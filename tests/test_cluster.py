@@ -108,3 +108,15 @@ def test_resume_after_stop_equals_uninterrupted(spark, points, uninterrupted, sc
     resumed = CL.resume(spark, state)
     _same(_rows(resumed.primary, "area_id", "DATA_ID"), _rows(uninterrupted.primary, "area_id", "DATA_ID"))
     _same(_rows(resumed.secondary, "area_id", "DATA_ID"), _rows(uninterrupted.secondary, "area_id", "DATA_ID"))
+
+
+def test_compacting_synthesized_readings_changes_nothing(spark, points, uninterrupted, scratch):
+    # Compact after every second round: parents retired by then are dropped
+    # from the cached readings, active ones must still be found.
+    compacted = CL.cluster(spark, points, f"{scratch}/compact", compact_every=2)
+    _same(_rows(compacted.primary, "area_id", "DATA_ID"), _rows(uninterrupted.primary, "area_id", "DATA_ID"))
+    state = f"{scratch}/compact-resume"
+    CL.cluster(spark, points, state, max_rounds=3, compact_every=2)
+    resumed = CL.resume(spark, state, compact_every=2)
+    _same(_rows(resumed.primary, "area_id", "DATA_ID"), _rows(uninterrupted.primary, "area_id", "DATA_ID"))
+    _same(_rows(resumed.secondary, "area_id", "DATA_ID"), _rows(uninterrupted.secondary, "area_id", "DATA_ID"))
