@@ -15,7 +15,8 @@ Synthesized parents get ids -1, -2, ... in merge order within their area
 
 State lives in written tables under ``state_dir``: the points (once), and per
 round the merges, the parent readings with their phase's fit, the active
-nodes and the pair table, each in a folder unique to the attempt.  A ``progress`` table gains one row per
+nodes and the pair table (and every few rounds the still-active parents'
+readings), each in a folder unique to the attempt.  A ``progress`` table gains one row per
 finished round, naming the attempt; a restarted run reads it and continues
 after the last finished round, so a stop at any moment loses at most the
 round in flight and never mixes partial output into the result.
@@ -167,11 +168,12 @@ class SynthesizedReadings:
     """Readings of the parents synthesized in earlier rounds, cached in the
     two layouts of the points with the same partition count.
 
-    Each round adds one part; joins run per part, so no part ever moves
-    (a union of partitioned frames loses its partitioning).  Every
-    :data:`COMPACT_EVERY` rounds the parts are replaced by one part holding
-    only the readings of still-active parents, written to a table first so
-    that the cached part's lineage is one read.
+    Each round adds one part; joins run per part (a union of partitioned
+    frames loses its partitioning), so a part is laid out once and does not
+    move again.  Every few rounds (``compact_every`` of :class:`Clustering`)
+    the parts are replaced by one part holding only the readings of
+    still-active parents, written to a table first so that the cached
+    part's lineage is one read.
     """
 
     def __init__(self, spark: SparkSession, partitions: int):
