@@ -28,6 +28,9 @@ POINT_KEY = ("area_id", "l1", "data_time")
 # Salt column of the per-meter layout of the points (see :func:`by_node`).
 NODE_SALT = "node_salt"
 
+# Meters per block when the pairs of a large group are enumerated (see :func:`group_pairs`).
+PAIR_BLOCK = 512
+
 
 def area_points(readings: DataFrame, meters: DataFrame, plausible: bool = False) -> DataFrame:
     """Current usable readings of registered meters with their area.
@@ -93,11 +96,33 @@ def shared_points(points: DataFrame, by_phase: bool = False) -> DataFrame:
     return joined.groupBy(*keys).agg(*pearson_aggs("u_x", "u_y"))
 
 
+def group_pairs(members: DataFrame, keys: tuple[str, ...] = ("area_id",), block: int = PAIR_BLOCK) -> DataFrame:
+    """Every unordered pair node_x < node_y of the meters sharing ``keys``.
+
+    ``members`` holds distinct (keys..., node) rows.  A group of k meters is
+    cut into b = ceil(k / ``block``) blocks by a hash of the meter id; each
+    meter is repeated once per block of the other side, and the pairs of an
+    (x block, y block) combination are made under their own join key.  A
+    group with very many meters is so enumerated by b*b tasks of about
+    ``block``^2 candidates each instead of one task; a group of at most
+    ``block`` meters is a single block and is not repeated.
+    """
+    m = members.select(*keys, "node")
+    sizes = m.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+    blocks = F.ceil(F.col("_k") / F.lit(block)).cast("long")
+    cut = m.join(sizes, list(keys)).select(
+        *keys, "node", blocks.alias("_nb"), F.pmod(F.xxhash64("node"), blocks).alias("_b")
+    )
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1))
+    x = cut.select(*keys, F.col("node").alias("node_x"), F.col("_b").alias("_bx"), every_block.alias("_by"))
+    y = cut.select(*keys, F.col("node").alias("node_y"), F.col("_b").alias("_by"), every_block.alias("_bx"))
+    joined = x.join(y, [*keys, "_bx", "_by"]).where(F.col("node_x") < F.col("node_y"))
+    return joined.select(*keys, "node_x", "node_y")
+
+
 def area_pairs(slots: DataFrame) -> DataFrame:
     """Every unordered pair of meters of each area: (area_id, node_x, node_y)."""
-    a = slots.select("area_id", F.col("node").alias("node_x"))
-    b = slots.select("area_id", F.col("node").alias("node_y"))
-    return a.join(b, "area_id").where(F.col("node_x") < F.col("node_y"))
+    return group_pairs(slots.select("area_id", "node"))
 
 
 def corr_upper(points: DataFrame) -> DataFrame:
@@ -145,9 +170,7 @@ def corr_by_phase(points: DataFrame) -> DataFrame:
     phase, even without a shared time (n = 0).
     """
     node_phase = points.select("area_id", "node", "l1").distinct()
-    a = node_phase.select("area_id", "l1", F.col("node").alias("node_x"))
-    b = node_phase.select("area_id", "l1", F.col("node").alias("node_y"))
-    pairs = a.join(b, ["area_id", "l1"]).where(F.col("node_x") < F.col("node_y"))
+    pairs = group_pairs(node_phase, keys=("area_id", "l1"))
     stats = with_pearson(shared_points(points, by_phase=True))
     return pairs.join(stats, ["area_id", "node_x", "node_y", "l1"], "left").select(
         "area_id",

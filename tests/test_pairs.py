@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
-from meterlink.operators.pairs import by_node, rows_of_nodes
+from meterlink.operators.pairs import by_node, group_pairs, rows_of_nodes
 
 POINTS = "area_id bigint, node bigint, l1 string, data_time timestamp, u double, ir double, ix double"
 
@@ -39,3 +40,17 @@ def test_high_rate_meter_spreads_over_salts(spark):
     per_salt = {r["node_salt"]: r["count"] for r in laid.groupBy("node_salt").count().collect()}
     assert set(per_salt) == {0, 1, 2, 3}
     assert max(per_salt.values()) < 0.5 * sum(per_salt.values())
+
+
+def test_blocked_pair_enumeration_is_exact(spark):
+    # Area 1 has 50 meters (seven blocks of eight), area 2 three, area 3 one;
+    # phase groups make a second key column.
+    members = [(1, n, "A") for n in range(100, 150)] + [(2, n, "B") for n in (7, 3, 5)] + [(3, 9, "C")]
+    df = spark.createDataFrame(members, "area_id bigint, node bigint, l1 string")
+    got = sorted(tuple(r) for r in group_pairs(df, keys=("area_id", "l1"), block=8).collect())
+    want = []
+    for (a, l1), g in itertools.groupby(sorted(members), key=lambda m: (m[0], m[2])):
+        nodes = sorted(n for _, n, _ in g)
+        want += [(a, l1, x, y) for x, y in itertools.combinations(nodes, 2)]
+    assert got == sorted(want)
+    assert len(got) == 50 * 49 // 2 + 3
