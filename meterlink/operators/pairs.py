@@ -107,11 +107,10 @@ def group_pairs(members: DataFrame, keys: tuple[str, ...] = ("area_id",), block:
     ``block``^2 candidates each instead of one task; a group of at most
     ``block`` meters is a single block and is not repeated.
     """
-    m = members.select(*keys, "node")
-    sizes = m.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
-    blocks = F.ceil(F.col("_k") / F.lit(block)).cast("long")
-    cut = m.join(sizes, list(keys)).select(
-        *keys, "node", blocks.alias("_nb"), F.pmod(F.xxhash64("node"), blocks).alias("_b")
+    size = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    blocks = F.ceil(size / F.lit(block)).cast("long")
+    cut = members.select(*keys, "node", blocks.alias("_nb")).withColumn(
+        "_b", F.pmod(F.xxhash64("node"), F.col("_nb"))
     )
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1))
     x = cut.select(*keys, F.col("node").alias("node_x"), F.col("_b").alias("_bx"), every_block.alias("_by"))
