@@ -120,3 +120,38 @@ def test_compacting_synthesized_readings_changes_nothing(spark, points, uninterr
     resumed = CL.resume(spark, state, compact_every=2)
     _same(_rows(resumed.primary, "area_id", "DATA_ID"), _rows(uninterrupted.primary, "area_id", "DATA_ID"))
     _same(_rows(resumed.secondary, "area_id", "DATA_ID"), _rows(uninterrupted.secondary, "area_id", "DATA_ID"))
+
+
+def test_tree_laws_on_tables_with_odd_rows(spark, scratch):
+    from helpers import data_dir
+    from meterlink.plans import jobs
+
+    base = data_dir("odd")
+    pts = jobs._points(spark, base, plausible=True)
+    result = CL.cluster(spark, pts, f"{scratch}/odd")
+    meters = {}
+    for r in pts.select("area_id", "node").distinct().collect():
+        meters.setdefault(r["area_id"], set()).add(r["node"])
+    merges = {}
+    for m in result.merges.collect():
+        merges.setdefault(m["area_id"], []).append(m)
+    roots = {}
+    for r in result.roots.collect():
+        roots.setdefault(r["area_id"], set()).add(r["node"])
+    assert set(roots) == set(meters)
+    for area, nodes in meters.items():
+        done = sorted(merges.get(area, []), key=lambda m: m["round"])
+        # Every merge retires two nodes and adds one: k - merges nodes remain.
+        assert len(roots[area]) == len(nodes) - len(done)
+        assert len(roots[area]) >= min(2, len(nodes))
+        born, gone = set(), set()
+        for m in done:
+            for child in (m["node_x"], m["node_y"]):
+                assert child in nodes or child in born
+                assert child not in gone
+                gone.add(child)
+            assert m["parent_id"] not in nodes and m["parent_id"] not in born
+            born.add(m["parent_id"])
+        assert roots[area] == (nodes | born) - gone
+    prim = result.primary.groupBy("area_id").count().collect()
+    assert {r["area_id"]: r["count"] for r in prim} == {a: 2 * len(ms) for a, ms in merges.items() if ms}
