@@ -48,6 +48,9 @@ NODE_SALTS = 16
 # Rounds after which the cached parts of synthesized readings are compacted.
 COMPACT_EVERY = 8
 
+# Points per partition of the cached layouts.
+ROWS_PER_PARTITION = 1_000_000
+
 
 @dataclass
 class ClusterResult:
@@ -227,6 +230,7 @@ class Clustering:
         self.state_dir = state_dir.rstrip("/")
         self.recompute = recompute
         self.compact_every = compact_every
+        self._layout_partitions: int | None = None
 
     # -- state -------------------------------------------------------------
     def _progress(self) -> list[tuple[int, str]]:
@@ -240,7 +244,14 @@ class Clustering:
         return f"{self.state_dir}/rounds/{round_no:06d}-{attempt}"
 
     def _partitions(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        """Partitions of the cached layouts: about :data:`ROWS_PER_PARTITION`
+        points each, at most ``spark.sql.shuffle.partitions``.  Derived from
+        the written points, so a resumed run gets the same number."""
+        if self._layout_partitions is None:
+            rows = _read(self.spark, f"{self.state_dir}/points").count()
+            most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._layout_partitions = max(1, min(most, -(-rows // ROWS_PER_PARTITION)))
+        return self._layout_partitions
 
     def _points(self) -> DataFrame:
         pts = _read(self.spark, f"{self.state_dir}/points")
