@@ -83,13 +83,17 @@ def word_shingles(texts: list[str | None], width: int) -> tuple[np.ndarray, np.n
     return mix(out[keep]), owner[keep]
 
 
+#: Runs of white space across which a piece's ids would depend on its neighbours.
+_RUNS = tuple(a + b + c for a in " \n" for b in " \n" for c in " \n")
+
+
 class TokenIds:
     """Token ids of whole texts by a tokenizer file of the ``tokenizers`` library.
 
-    A byte-level tokenizer never joins text across a single space, so the ids
-    of each "space and word" piece are encoded once and remembered, for at most
-    ``memory`` pieces.  A text in which white space meets white space, and any
-    text of another kind of tokenizer, is encoded whole.
+    A byte-level tokenizer never joins text across a single space or line end, so the ids of
+    each piece that starts with one are encoded once and remembered, for about ``memory``
+    pieces.  A text with longer runs of white space, and any text of another kind of
+    tokenizer, is encoded whole.
     """
 
     def __init__(self, path: str, memory: int = 800_000) -> None:
@@ -101,33 +105,30 @@ class TokenIds:
             and pre.get("use_regex", True)
             and not pre.get("add_prefix_space")
             and not any(spec[k] for k in ("normalizer", "post_processor", "truncation", "padding"))
-            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
+            and not any({" ", "\n"} & set(t["content"]) or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
         )
         self.memory = memory
-        self.known: dict[str, bytes | None] = {}
-        self.line_end = self._whole(["\n"])[0]
+        self.space, self.line_end = self._whole([" ", "\n"])
+        self.known: dict[str, bytes | None] = {"": b"", " ": self.space, "\n": self.line_end}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def _learn(self, pieces: set[str]) -> None:
-        plain, rest = [], []
-        for p in pieces:
-            if p == " " or p[:1] == " " and p[1:2].isspace():
-                self.known[p] = None  # its ids depend on the piece before it
-            elif p[:1] == " " and "\n" not in p:
-                plain.append(p)
-            else:
-                rest.append(p)
-        for i in range(0, len(plain), 4000):
-            part = plain[i : i + 4000]
+    def _learn(self, pieces: list[str]) -> None:
+        end = int.from_bytes(self.line_end, "little")
+        for i in range(0, len(pieces), 4000):
+            part = pieces[i : i + 4000]
             # Pieces one per line: the id of the line end separates them.
-            ids = np.frombuffer(self._whole(["\n" + "\n".join(part) + "\n"])[0], dtype="<u4")
-            cuts = np.flatnonzero(ids == np.frombuffer(self.line_end, dtype="<u4")[0]) * 4
+            lines = "\n".join([p[1:] if p[0] == "\n" else p for p in part])
+            ids = np.array(self.tokenizer.encode_batch_fast([f"\n{lines}\n"], add_special_tokens=False)[0].ids, dtype="<u4")
+            cuts = (np.flatnonzero(ids == end) * 4).tolist()
             raw = ids.tobytes()
-            self.known.update(zip(part, [raw[a + 4 : b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], strict=True))
-        self.known.update(zip(rest, self._whole(rest), strict=True))
+            for p, a, b in zip(part, cuts[:-1], cuts[1:], strict=True):
+                if p[1:2].isspace() or p[-1].isspace():
+                    self.known[p] = None  # other white space next to a space or line end
+                else:
+                    self.known[p] = raw[a if p[0] == "\n" else a + 4 : b]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -137,11 +138,8 @@ class TokenIds:
             if not self.by_piece:
                 out += self._whole(part)
                 continue
-            split = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in part]
-            pieces = set().union(*(s for s in split if s))
-            new = pieces - self.known.keys()
-            if len(self.known) + len(new) > self.memory:
-                self.known, new = {}, pieces
+            split = [t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if self._splits(t) else None for t in part]
+            new = [p for p in set().union(*filter(None, split)) if p not in self.known]
             self._learn(new)
             get = self.known.__getitem__
             for text, s in zip(part, split, strict=True):
@@ -149,8 +147,15 @@ class TokenIds:
                     out.append(b"".join(map(get, s)))
                 except TypeError:  # a piece without ids of its own, or a text that isn't split
                     out.append(self._whole([text])[0])
+            if len(self.known) > self.memory:  # what was seen first is seen most
+                for p in new:
+                    del self.known[p]
         return out
 
+    @staticmethod
+    def _splits(text: str) -> bool:
+        return not ("\0" in text or text[-2:].isspace() or any(run in text for run in _RUNS))
+
 
 _ENCODERS: dict[str, TokenIds] = {}
 
