@@ -110,14 +110,21 @@ def pack_documents(
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length``, ``ids_crc32`` (of its ids as little-endian unsigned 32-bit integers),
-    ``sequence_id``, ``offset`` and, if asked for, ``ids``.  Every document ends in ``end_id``.
+    ``sequence_id``, ``offset`` and, if asked for, ``ids``, little-endian unsigned integers of 16 bits
+    if the vocabulary fits, else of 32.  Every document ends in ``end_id``.
     Only a document longer than ``capacity`` is cut; its first piece takes the remainder.
     A null text counts as empty.  An empty table gives no rows.
     """
     folder = run_dir(spark, "packing")
 
+    def kept(ids: bytes, small: bool) -> bytes | None:
+        if not with_ids:
+            return None
+        return np.frombuffer(ids, "<u4").astype("<u2").tobytes() if small else ids
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = token_ids(tokenizer), TaskContext.get().partitionId()
+        small = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id) < 1 << 16
         end, seen = np.array([end_id], "<u4").tobytes(), np.zeros(capacity + 1, np.int64)
         for batch in small_batches(batches):
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
@@ -129,7 +136,7 @@ def pack_documents(
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     for piece, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                         raw = ids[4 * x : 4 * y]
-                        rows.append((doc_id, piece, x, y - x, zlib.crc32(raw), part, int(seen[y - x]), raw if with_ids else None))
+                        rows.append((doc_id, piece, x, y - x, zlib.crc32(raw), part, int(seen[y - x]), kept(raw, small)))
                         seen[y - x] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds.types, strict=True)], kinds.names)
 
@@ -165,15 +172,15 @@ def sequences(placed: DataFrame) -> DataFrame:
     """The packed sequences, from :func:`pack_documents` with ids: ``sequence_id, n_tokens, doc_ids, starts, ids``.
 
     ``starts`` are the places in the sequence where its pieces begin, ``ids`` the
-    pieces' ids in that order, as little-endian unsigned 32-bit integers.  A sequence
+    pieces' ids in that order.  A sequence
     has at most as many pieces as ids, so a group stays small.
     """
-    piece = F.struct("offset", "doc_id", "length", F.hex("ids").alias("ids"))
+    piece = F.struct("offset", "doc_id", "length", "ids")
     found = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("p"))
     return found.select(
         "sequence_id",
         F.aggregate("p.length", F.lit(0).cast("long"), lambda a, x: a + x).alias("n_tokens"),
         F.col("p.doc_id").alias("doc_ids"),
         F.col("p.offset").alias("starts"),
-        F.unhex(F.array_join("p.ids", "")).alias("ids"),
+        F.aggregate("p.ids", F.lit(b""), lambda a, x: F.concat(a, x)).alias("ids"),
     )
