@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 2048 token ids."""
-    return packing.sequences(packing.pack_documents(spark, docs, jobs.tokenizer_path(), end_id=0, with_ids=True))
+    return packing.sequences(packing.pack_documents(spark, docs, jobs.tokenizer_path(), end_id=0, with_ids=True, remember=200_000))
 
 
 STAGES: list[tuple[str, Stage]] = [

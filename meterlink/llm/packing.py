@@ -105,6 +105,7 @@ def pack_documents(
     end_id: int,
     capacity: int = CAPACITY,
     with_ids: bool = False,
+    remember: int = 800_000,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
@@ -114,6 +115,7 @@ def pack_documents(
     if the vocabulary fits, else of 32.  Every document ends in ``end_id``.
     Only a document longer than ``capacity`` is cut; its first piece takes the remainder.
     A null text counts as empty.  An empty table gives no rows.
+    ``remember``: pieces of text whose ids a worker keeps, about 250 bytes each.
     """
     folder = run_dir(spark, "packing")
 
@@ -123,7 +125,7 @@ def pack_documents(
         return np.frombuffer(ids, "<u4").astype("<u2").tobytes() if small else ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = token_ids(tokenizer), TaskContext.get().partitionId()
+        encoder, part = token_ids(tokenizer, remember), TaskContext.get().partitionId()
         small = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id) < 1 << 16
         end, seen = np.array([end_id], "<u4").tobytes(), np.zeros(capacity + 1, np.int64)
         for batch in small_batches(batches):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Texts are hashed in groups of about this many bytes, which bounds a task's memory.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _IS_WORD = np.zeros(256, dtype=bool)
@@ -133,7 +133,7 @@ class TokenIds:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         out: list[bytes] = []
-        for a, b in chunks(texts):
+        for a, b in chunks(texts, 4 * CHUNK_BYTES):
             part = [t or "" for t in texts[a:b]]
             if not self.by_piece:
                 out += self._whole(part)
@@ -160,10 +160,11 @@ class TokenIds:
 _ENCODERS: dict[str, TokenIds] = {}
 
 
-def token_ids(path: str) -> TokenIds:
+def token_ids(path: str, memory: int = 800_000) -> TokenIds:
     """The encoder of this Python worker for a tokenizer file, made once."""
     if path not in _ENCODERS:
         _ENCODERS[path] = TokenIds(path)
+    _ENCODERS[path].memory = memory
     return _ENCODERS[path]
 
 
