@@ -19,6 +19,15 @@ from meterlink.schema import FEATURES
 PIVOT_EPS = 1e-10
 
 
+def variance(column: str) -> Column:
+    """Population variance, exactly 0 for a constant column.
+
+    Merging partial variances leaves rounding noise for values such as 230.1; equal
+    extremes are the exact sign of a constant.
+    """
+    return F.when(F.min(column) == F.max(column), F.lit(0.0)).otherwise(F.var_pop(column))
+
+
 def pearson_aggs(x: str, y: str, prefix: str = "") -> list[Column]:
     """Aggregates needed for a Pearson correlation of ``x`` and ``y``.
 
@@ -28,8 +37,8 @@ def pearson_aggs(x: str, y: str, prefix: str = "") -> list[Column]:
     return [
         F.count(F.lit(1)).alias(f"{prefix}n"),
         F.covar_pop(x, y).alias(f"{prefix}cov"),
-        F.var_pop(x).alias(f"{prefix}vx"),
-        F.var_pop(y).alias(f"{prefix}vy"),
+        variance(x).alias(f"{prefix}vx"),
+        variance(y).alias(f"{prefix}vy"),
     ]
 
 
@@ -64,11 +73,11 @@ def ols_aggs(target: str = "u2", features: tuple[str, ...] = FEATURES) -> list[C
     for i in range(k):
         for j in range(i, k):
             if i == j:
-                aggs.append(F.var_pop(features[i]).alias(f"ols_s{i}{j}"))
+                aggs.append(variance(features[i]).alias(f"ols_s{i}{j}"))
             else:
                 aggs.append(F.covar_pop(features[i], features[j]).alias(f"ols_s{i}{j}"))
     aggs += [F.covar_pop(f, target).alias(f"ols_s{i}y") for i, f in enumerate(features)]
-    aggs.append(F.var_pop(target).alias("ols_syy"))
+    aggs.append(variance(target).alias("ols_syy"))
     return aggs
 
 

@@ -222,6 +222,18 @@ def area_corr_summary(points: DataFrame, corr: DataFrame) -> DataFrame:
     )
 
 
+def hourly_means(points: DataFrame) -> DataFrame:
+    """Points with the means per meter, phase and UTC hour in place of single readings.
+
+    Meters report some seconds apart and miss readings, so exact times that a synthesized
+    parent shares with its children's neighbours dwindle with every merge; hours don't.
+    Hours without a current are left out: a line's parameters need them.
+    """
+    hour = F.date_trunc("hour", "data_time").alias("data_time")
+    means = points.groupBy("area_id", "node", "l1", hour).agg(*[F.avg(c).alias(c) for c in ("u", "ir", "ix")])
+    return means.where(F.col("ir").isNotNull() & F.col("ix").isNotNull())
+
+
 def pair_phase_candidates(points: DataFrame) -> DataFrame:
     """Per area every unordered meter pair crossed with the three phases."""
     pairs = area_pairs(points.select("area_id", "node").distinct())
@@ -277,6 +289,7 @@ __all__ = [
     "best_pair",
     "top_correlated_pairs",
     "area_corr_summary",
+    "hourly_means",
     "pair_phase_candidates",
     "aligned_pair",
     "pair_corr",

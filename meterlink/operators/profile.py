@@ -114,7 +114,7 @@ def area_reporting_coverage(clean: DataFrame, meters: DataFrame) -> DataFrame:
     reported = hit.groupBy("area_id", "hour").agg(
         F.countDistinct("meter_id", "l1").alias("reported")
     )
-    hours = on_hour.select("hour").distinct()
+    hours = hit.select("hour").distinct()
     lo, hi = hours.agg(F.min(F.unix_seconds("hour")), F.max(F.unix_seconds("hour"))).first()
     if lo is None:
         return expected.select(

@@ -48,7 +48,7 @@ def meter_registry_clean(meters: DataFrame, areas: DataFrame) -> DataFrame:
         .select(
             "meter_id",
             "area_id",
-            F.upper(F.trim("meter_code")).alias("meter_code"),
+            F.upper(F.regexp_replace("meter_code", r"^\s+|\s+$", "")).alias("meter_code"),
             "phases",
             "meter_kind",
             "rated_voltage",
@@ -74,7 +74,7 @@ def orphan_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 def meters_without_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Registered meters that sent no level-1 reading at all."""
-    seen = readings.where(F.col("lv") == 1).select(F.col("node").alias("meter_id"))
+    seen = readings.where(F.col("lv") == 1).select(F.col("node").alias("meter_id")).distinct()
     return meters.join(seen, "meter_id", "left_anti").select("meter_id", "area_id", "meter_code")
 
 

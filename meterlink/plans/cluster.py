@@ -231,6 +231,7 @@ class Clustering:
         self.recompute = recompute
         self.compact_every = compact_every
         self._layout_partitions: int | None = None
+        self._started: str | None = None
 
     # -- state -------------------------------------------------------------
     def _progress(self) -> list[tuple[int, str]]:
@@ -245,37 +246,57 @@ class Clustering:
 
     def _partitions(self) -> int:
         """Partitions of the cached layouts: about :data:`ROWS_PER_PARTITION`
-        points each, at most ``spark.sql.shuffle.partitions``.  Derived from
-        the written points, so a resumed run gets the same number."""
+        points each.  Derived from the written points, so a resumed run gets
+        the same number."""
         if self._layout_partitions is None:
-            rows = _read(self.spark, f"{self.state_dir}/points").count()
-            most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._layout_partitions = max(1, min(most, -(-rows // ROWS_PER_PARTITION)))
+            rows = _read(self.spark, f"{self._start_dir()}/points").count()
+            self._layout_partitions = max(1, -(-rows // ROWS_PER_PARTITION))
         return self._layout_partitions
 
     def _points(self) -> DataFrame:
-        pts = _read(self.spark, f"{self.state_dir}/points")
+        pts = _read(self.spark, f"{self._start_dir()}/points")
         return pts.repartition(self._partitions(), *POINT_KEY).persist()
 
+    def _start_dir(self) -> str | None:
+        """Folder of the finished start step; None if there is none."""
+        if self._started is None:
+            try:
+                # Two runs that both finished a start step agree on one of them.
+                attempt = _read(self.spark, f"{self.state_dir}/started").agg(F.min("attempt")).first()[0]
+            except AnalysisException:
+                return None
+            self._started = f"{self.state_dir}/start-{attempt}"
+        return self._started
+
     def start(self, points: DataFrame) -> DataFrame:
         """Write the points and the round-0 nodes and pair table; return the
-        written points, partitioned on the point key and cached for the rounds."""
-        _write(points.select(*POINT_COLUMNS), f"{self.state_dir}/points")
-        pts = self._points()
+        written points, partitioned on the point key and cached for the rounds.
+
+        Each attempt has a folder of its own, which counts once it is complete, so a stop
+        in between leaves nothing that a new run trips over."""
+        attempt = uuid.uuid4().hex[:12]
+        start_dir = f"{self.state_dir}/start-{attempt}"
+        _write(points.select(*POINT_COLUMNS), f"{start_dir}/points")
+        pts = _read(self.spark, f"{start_dir}/points")
         nodes = initial_nodes(pts)
-        start_dir = f"{self.state_dir}/start"
         _write(nodes, f"{start_dir}/nodes")
         nodes = _read(self.spark, f"{start_dir}/nodes")
         _write(oriented_edges(corr_upper(pts), nodes), f"{start_dir}/edges")
-        return pts
+        self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append").parquet(f"{self.state_dir}/started")
+        return self._points()
 
     def run(self, points: DataFrame | None = None, max_rounds: int | None = None) -> ClusterResult:
         """Run rounds until no area can merge (or ``max_rounds`` more are done).
 
-        With ``points`` a new clustering starts; without, the stored state is
-        resumed after its last finished round.
+        A stored state is resumed after its last finished round; ``points`` are only
+        needed, and used, while there is none.
         """
-        pts = self.start(points) if points is not None else self._points()
+        if self._start_dir() is not None:
+            pts = self._points()
+        elif points is not None:
+            pts = self.start(points)
+        else:
+            raise ValueError(f"{self.state_dir} has no clustering to resume; start one with its points")
         done = self._progress()
         pts_by_node = by_node(pts, NODE_SALTS, self._partitions()).persist()
         synthesized = SynthesizedReadings(self.spark, self._partitions())
@@ -308,7 +329,7 @@ class Clustering:
             cur = self._round_dir(last_round, last_attempt)
         else:
             last_round = -1
-            cur = f"{self.state_dir}/start"
+            cur = self._start_dir()
         parent_dirs = [f"{self._round_dir(r, a)}/parents" for r, a in done]
         if parent_dirs:
             # Resuming: the active parents of the finished rounds as one part.
@@ -397,7 +418,7 @@ class Clustering:
                 [],
                 "area_id bigint, node1 bigint, node2 bigint, phase string, rsquare double, b0 double, b1 double, r1 double, x1 double, r2 double, x2 double",
             )
-            last = f"{self.state_dir}/start"
+            last = self._start_dir()
         mk = merges.select(
             "area_id", "round", F.col("node_x").alias("node1"), F.col("node_y").alias("node2"),
             "node_x", "node_y", "parent_id",
@@ -414,7 +435,7 @@ def _edges_after(self, rounds: int) -> DataFrame:
     """The pair table after ``rounds`` finished rounds (0: the initial one)."""
     done = self._progress()
     if rounds == 0 or not done:
-        return _read(self.spark, f"{self.state_dir}/start/edges")
+        return _read(self.spark, f"{self._start_dir()}/edges")
     r, a = done[min(rounds, len(done)) - 1]
     return _read(self.spark, f"{self._round_dir(r, a)}/edges")
 
@@ -426,7 +447,7 @@ def cluster(
     spark: SparkSession, points: DataFrame, state_dir: str, recompute: bool = False,
     max_rounds: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> ClusterResult:
-    """Cluster every area of ``points`` from scratch."""
+    """Cluster every area of ``points``; a state that ``state_dir`` already holds is continued."""
     run = Clustering(spark, state_dir, recompute=recompute, compact_every=compact_every)
     return run.run(points, max_rounds=max_rounds)
 
@@ -435,6 +456,9 @@ def resume(
     spark: SparkSession, state_dir: str, recompute: bool = False,
     max_rounds: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> ClusterResult:
-    """Continue a stopped clustering after its last finished round."""
+    """Continue a stopped clustering after its last finished round.
+
+    A run that stopped before its first round was ready has to be started again with its points.
+    """
     run = Clustering(spark, state_dir, recompute=recompute, compact_every=compact_every)
     return run.run(None, max_rounds=max_rounds)

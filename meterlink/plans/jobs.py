@@ -13,6 +13,8 @@ job runs over whole tables without hand-picked ids.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +53,11 @@ def _area_nodes(spark: SparkSession, base: str, plausible: bool = False) -> Data
     return G.with_area(rows.select("node"), T.meters(spark, base)).select("area_id", "node").distinct()
 
 
-def default_pair(spark: SparkSession, base: str) -> tuple[int, int]:
-    """The two lowest meter ids of the lowest area id with at least two meters
-    having usable readings."""
-    slots = G.node_slots(_area_nodes(spark, base))
+def default_pair(spark: SparkSession, base: str, area_id: int | None = None) -> tuple[int, int]:
+    """The two lowest meter ids of ``area_id``, or else of the lowest area id with
+    at least two meters having usable readings."""
+    nodes = _area_nodes(spark, base)
+    slots = G.node_slots(nodes if area_id is None else nodes.where(F.col("area_id") == area_id))
     big = slots.groupBy("area_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     first = big.agg(F.min("area_id")).first()[0]
     if first is None:
@@ -93,7 +96,7 @@ def node_count(spark: SparkSession, base: str) -> DataFrame:
 
 def node_slots(spark: SparkSession, base: str) -> DataFrame:
     """Per area, the clustering slot of each meter (ascending id)."""
-    return G.node_slots(_points(spark, base))
+    return G.node_slots(_area_nodes(spark, base))
 
 
 def node_series(spark: SparkSession, base: str, node: int = HEAD_END_NODE) -> DataFrame:
@@ -230,12 +233,11 @@ def reading_gaps(spark: SparkSession, base: str) -> DataFrame:
 # -- correlations -------------------------------------------------------------------
 
 def pair_phase_candidates(spark: SparkSession, base: str) -> DataFrame:
-    return P.pair_phase_candidates(_points(spark, base))
+    return P.pair_phase_candidates(_area_nodes(spark, base))
 
 
 def aligned_pair(spark: SparkSession, base: str, node_x: int | None = None, node_y: int | None = None) -> DataFrame:
-    if node_x is None or node_y is None:
-        node_x, node_y = default_pair(spark, base)
+    node_x, node_y = _pair(spark, base, node_x, node_y)
     return P.aligned_pair(_readings(spark, base), node_x, node_y)
 
 
@@ -244,8 +246,7 @@ def column_corr(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_corr(spark: SparkSession, base: str, node_x: int | None = None, node_y: int | None = None) -> DataFrame:
-    if node_x is None or node_y is None:
-        node_x, node_y = default_pair(spark, base)
+    node_x, node_y = _pair(spark, base, node_x, node_y)
     return P.pair_corr(_readings(spark, base), node_x, node_y)
 
 
@@ -279,9 +280,14 @@ def area_corr_summary(spark: SparkSession, base: str) -> DataFrame:
 
 # -- regression and one merge ---------------------------------------------------------
 
-def _pair(spark: SparkSession, base: str, node_x: int | None, node_y: int | None) -> tuple[int, int]:
+def _pair(
+    spark: SparkSession, base: str, node_x: int | None, node_y: int | None, area_id: int | None = None
+) -> tuple[int, int]:
+    """The given pair, or the default one if no meter is given; half a pair is an error."""
+    if node_x is None and node_y is None:
+        return default_pair(spark, base, area_id)
     if node_x is None or node_y is None:
-        return default_pair(spark, base)
+        raise ValueError("give both node_x and node_y, or neither")
     return node_x, node_y
 
 
@@ -300,7 +306,10 @@ def regress_all_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def meter_impedance_summary(spark: SparkSession, base: str) -> DataFrame:
-    return R.meter_impedance_summary(R.regress_all_pairs(_points(spark, base)))
+    # Written once: the summary reads the fits twice.
+    path = f"{run_dir(spark, 'impedance')}/fits"
+    R.regress_all_pairs(_points(spark, base)).write.parquet(path)
+    return R.meter_impedance_summary(spark.read.parquet(path))
 
 
 def pair_with_params(spark: SparkSession, base: str, node_x: int | None = None, node_y: int | None = None) -> DataFrame:
@@ -321,12 +330,13 @@ def replace_children(
     spark: SparkSession, base: str, area_id: int | None = None, node_x: int | None = None,
     node_y: int | None = None, parent_id: int = -1, level: int = 2,
 ) -> DataFrame:
-    """One area's usable readings after merging a pair (default: the area and
-    pair of :func:`default_pair`)."""
+    """One area's usable readings after merging a pair (default: that of
+    :func:`default_pair`; the area is the first meter's)."""
     pts = _points(spark, base)
-    if area_id is None or node_x is None or node_y is None:
-        node_x, node_y = default_pair(spark, base)
-        area_id = pts.where(F.col("node") == node_x).select("area_id").first()[0]
+    node_x, node_y = _pair(spark, base, node_x, node_y, area_id)
+    if area_id is None:
+        found = T.meters(spark, base).where(F.col("meter_id") == node_x).agg(F.min("area_id")).first()
+        area_id = found[0]
     area = pts.where(F.col("area_id") == area_id)
     rows = area.select(F.lit(1).alias("lv"), "node", "l1", "data_time", "u", "ir", "ix")
     pwp = R.pair_with_params(_readings(spark, base), node_x, node_y)
@@ -402,7 +412,7 @@ def _area_points(spark: SparkSession, base: str, area_id: int | None) -> DataFra
     pts = _points(spark, base, plausible=True)
     if area_id is None:
         area_id = default_area(spark, base)
-    return pts.where(F.col("area_id") == area_id)
+    return P.hourly_means(pts.where(F.col("area_id") == area_id))
 
 
 def cluster_primary(spark: SparkSession, base: str, area_id: int | None = None) -> DataFrame:
@@ -433,19 +443,22 @@ def cluster_resume(spark: SparkSession, base: str, area_id: int | None = None, s
 
 def cluster_roots(spark: SparkSession, base: str) -> DataFrame:
     """Per area the nodes left unmerged when clustering stops."""
-    pts = _points(spark, base, plausible=True)
+    pts = P.hourly_means(_points(spark, base, plausible=True))
     return CL.cluster(spark, pts, run_dir(spark, "cluster_roots")).roots
 
 
-def cluster_all_areas(spark: SparkSession, base: str) -> DataFrame:
-    """Whole job: validated current leaf readings of every area clustered to
-    two roots; primary and secondary tables written, primary returned."""
-    pts = _points(spark, base, plausible=True)
-    state = run_dir(spark, "cluster_all_areas")
+def cluster_all_areas(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Whole job: validated current leaf readings of every listed area clustered to
+    two roots; primary and secondary tables written, primary returned.
+
+    Called again with the same ``state_dir`` (a folder in shared storage), a stopped job goes on."""
+    pts = P.hourly_means(_points(spark, base, plausible=True)).join(T.areas(spark, base), "area_id", "left_semi")
+    state = state_dir or run_dir(spark, "cluster_all_areas")
     result = CL.cluster(spark, pts, state)
-    result.primary.write.parquet(f"{state}/primary")
-    result.secondary.write.parquet(f"{state}/secondary")
-    return spark.read.parquet(f"{state}/primary")
+    out = f"{state}/result-{uuid.uuid4().hex[:12]}"
+    result.primary.write.parquet(f"{out}/primary")
+    result.secondary.write.parquet(f"{out}/secondary")
+    return spark.read.parquet(f"{out}/primary")
 
 
 # -- raw CSV ingest -----------------------------------------------------------------
@@ -464,37 +477,37 @@ def reading_csv_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 # -- incremental and streaming ----------------------------------------------------------
 
-def upsert_readings(spark: SparkSession, base: str) -> DataFrame:
+def upsert_readings(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Keyed clean readings table built by merging arrival-day batches in order."""
     from meterlink.streaming import keyed
 
     rows = C.clean_rows(_readings(spark, base)).select("node", "l1", "data_time", "u", "ir", "ix", "received_at")
-    return keyed.upsert_by_arrival_day(spark, rows, run_dir(spark, "upsert_readings"))
+    return keyed.upsert_by_arrival_day(spark, rows, state_dir or run_dir(spark, "upsert_readings"))
 
 
 def _feed(base: str) -> str:
     return f"{base.rstrip('/')}/meter_readings.parquet"
 
 
-def readings_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+def readings_stream_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw feed into a bronze table (late rows to a side table)."""
     from meterlink.streaming import feeds
 
     schema = _readings(spark, base).schema
-    return feeds.ingest_bronze(spark, _feed(base), run_dir(spark, "bronze"), schema).bronze
+    return feeds.ingest_bronze(spark, _feed(base), state_dir or run_dir(spark, "bronze"), schema).bronze
 
 
-def stream_area_voltage_windows(spark: SparkSession, base: str) -> DataFrame:
+def stream_area_voltage_windows(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Streaming hourly per-area mean voltage with a 48-hour late cutoff."""
     from meterlink.streaming import feeds
 
     schema = _readings(spark, base).schema
-    return feeds.area_voltage_windows(spark, _feed(base), T.meters(spark, base), run_dir(spark, "windows"), schema)
+    return feeds.area_voltage_windows(spark, _feed(base), T.meters(spark, base), state_dir or run_dir(spark, "windows"), schema)
 
 
-def corr_upper_incremental(spark: SparkSession, base: str) -> DataFrame:
+def corr_upper_incremental(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """The per-area pair table kept current while the feed streams in."""
     from meterlink.streaming import feeds
 
     schema = _readings(spark, base).schema
-    return feeds.pair_table_incremental(spark, _feed(base), T.meters(spark, base), run_dir(spark, "pairs_stream"), schema)
+    return feeds.pair_table_incremental(spark, _feed(base), T.meters(spark, base), state_dir or run_dir(spark, "pairs_stream"), schema)

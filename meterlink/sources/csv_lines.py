@@ -101,7 +101,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> Column:
         # Position of the name in the file's header (1-based).
-        pos = F.array_position(F.col("_hdr"), F.lit(name)).cast("int")
+        # A file without a header has no positions: its lines fail as bad numbers.
+        pos = F.nullif(F.array_position(F.col("_hdr"), F.lit(name)).cast("int"), F.lit(0))
         return F.trim(F.try_element_at(F.col("_f"), pos))
 
     lv, node, l1, dt, u, ir, ix = (field(n_) for n_ in READINGS_CSV_HEADER)
