@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,9 +27,10 @@ def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     for step in count():
-        edges.write.parquet(f"{folder}/step-{step}")
-        edges = spark.read.parquet(f"{folder}/step-{step}")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        seen = Observation()
+        total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("total")
+        edges.observe(seen, F.count(F.lit(1)).alias("n"), total).write.parquet(f"{folder}/step-{step}")
+        edges, state = spark.read.parquet(f"{folder}/step-{step}"), seen.get
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -202,6 +202,7 @@ def near_duplicates(
             break
         links = new if links is None else links.unionAll(new)
         classes = components(spark, links, f"{folder}/classes-{step}")
+    idf.destroy()  # all that needed it is written
 
     named = texts.withColumn("component", F.col("node"))
     if classes is not None:

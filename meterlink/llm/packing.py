@@ -147,7 +147,7 @@ def pack_documents(
         + [("part", pa.int32()), ("rank", pa.int64()), ("ids", pa.binary())]
     )
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long, ids binary"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, columns).write.parquet(f"{folder}/pieces")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, columns).write.option("compression", "zstd").parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     # Ranks within a part become ranks over all parts; there is one row per part and length.
