@@ -155,3 +155,39 @@ def test_tree_laws_on_tables_with_odd_rows(spark, scratch):
         assert roots[area] == (nodes | born) - gone
     prim = result.primary.groupBy("area_id").count().collect()
     assert {r["area_id"]: r["count"] for r in prim} == {a: 2 * len(ms) for a, ms in merges.items() if ms}
+
+
+def test_start_step_can_be_repeated_after_a_stop(spark, points, uninterrupted, scratch, monkeypatch):
+    state = f"{scratch}/start"
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(CL, "oriented_edges", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            CL.cluster(spark, points, state)
+    with pytest.raises(ValueError, match="no clustering to resume"):
+        CL.resume(spark, state)
+    CL.cluster(spark, points, state, max_rounds=1)
+    again = CL.cluster(spark, points, state)
+    _same(_rows(again.primary, "area_id", "DATA_ID"), _rows(uninterrupted.primary, "area_id", "DATA_ID"))
+
+
+def test_merges_of_hourly_means_rest_on_many_points(spark, scratch):
+    import datetime as dt
+    import random
+
+    from meterlink.operators.pairs import hourly_means
+
+    # Made-up meters that report up to two seconds apart and miss a fifth of all hours.
+    rng, rows = random.Random(1), []
+    for h in range(60):
+        common = rng.gauss(230, 2)
+        for node in range(8):
+            if rng.random() < 0.8:
+                t = dt.datetime(2026, 3, 2) + dt.timedelta(hours=h, seconds=rng.choice([0, 1, 2]))
+                rows.append((1, node, "A", t, common + rng.gauss(0, 1), rng.random(), rng.random()))
+    points = spark.createDataFrame(rows, "area_id long, node long, l1 string, data_time timestamp, u double, ir double, ix double")
+    merges = CL.cluster(spark, hourly_means(points), f"{scratch}/hours").merges.collect()
+    assert len(merges) == 6 and min(m["n"] for m in merges) >= 6

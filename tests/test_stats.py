@@ -109,3 +109,18 @@ def test_impedance_summary_median_is_lower_median(spark):
     assert out["n_fits"] == 4 and out["n_negative_r"] == 1
     assert math.isclose(out["median_z1"], 2.0)
     assert math.isclose(out["max_rsquare"], 0.9)
+
+
+def test_constant_series_have_no_correlation_and_no_fit(spark):
+    from pyspark.sql import functions as F
+
+    from meterlink.functions import stats
+
+    # Values without an exact binary form, spread over partitions, so that variances are merged.
+    rows = [(k, 230.1 + k / 7, float(i % 11)) for k in range(40) for i in range(50)]
+    df = spark.createDataFrame(rows, "k int, c double, v double").repartition(13)
+    found = stats.with_pearson(df.groupBy("k").agg(*stats.pearson_aggs("c", "v"))).where(F.col("corr").isNotNull())
+    assert found.count() == 0
+    fits = df.select("k", F.col("c").alias("u2"), F.col("v").alias("f"), F.col("c").alias("g"))
+    solved = stats.ols_solve(fits.groupBy("k").agg(*stats.ols_aggs("u2", ("f", "g"))), ("b1", "b2"), 2).collect()
+    assert all(r["rsquare"] is None and r["b2"] == 0 for r in solved)
