@@ -47,12 +47,13 @@ def usable_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def usable_readings(readings: DataFrame) -> DataFrame:
-    """Current usable reading per (node, phase, data_time).
+def usable_exports(exported: DataFrame) -> DataFrame:
+    """Level-1 readings of CSV exports with a plausible voltage and both currents.
 
-    Columns: lv, node, l1, data_time, u, ir, ix, received_at.
+    Files may overlap: rows that differ only in where they were read count once.
     """
-    return latest_per_key(usable_rows(readings))
+    ok = (F.col("lv") == 1) & plausible_u("u") & is_number("ir") & is_number("ix")
+    return exported.where(ok).select("node", "l1", "data_time", "u", "ir", "ix").distinct()
 
 
 def clean_rows(readings: DataFrame) -> DataFrame:
@@ -157,42 +158,29 @@ def correction_history(readings: DataFrame) -> DataFrame:
 
 
 def reading_quality_report(readings: DataFrame) -> DataFrame:
-    """Per node data-quality counts over the raw feed."""
-    cols = list(READING_COLUMNS) + ["received_at"]
-    per_row = readings.groupBy("node").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("u").isNull(), 1).otherwise(0)).alias("null_u"),
-        F.sum(F.when(F.isnan("u"), 1).otherwise(0)).alias("nan_u"),
-        F.sum(F.when(F.coalesce(~valid_phase("l1"), F.lit(True)), 1).otherwise(0)).alias("bad_phase"),
-        F.sum(F.when(is_number("u") & ~plausible_u("u"), 1).otherwise(0)).alias("out_of_range_u"),
-        F.sum(F.when(is_late(), 1).otherwise(0)).alias("late_rows"),
-        F.sum(F.when(F.coalesce(F.col("lv") != 1, F.lit(True)), 1).otherwise(0)).alias("other_level"),
-    )
-    distinct_rows = (
-        readings.select(*cols).distinct().groupBy("node").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
-    versions = (
-        readings.select("node", phase("l1").alias("l1"), "data_time", "u", "ir", "ix")
-        .distinct()
-        .groupBy("node", "l1", "data_time")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .where(F.col("versions") > 1)
-        .groupBy("node")
-        .agg(F.count(F.lit(1)).alias("corrected_keys"))
-    )
-    return (
-        per_row.join(distinct_rows, "node", "left")
-        .join(versions, "node", "left")
-        .select(
-            "node",
-            "rows",
-            (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
-            F.coalesce("corrected_keys", F.lit(0)).cast("bigint").alias("corrected_keys"),
-            F.col("null_u").cast("bigint").alias("null_u"),
-            F.col("nan_u").cast("bigint").alias("nan_u"),
-            F.col("bad_phase").cast("bigint").alias("bad_phase"),
-            F.col("out_of_range_u").cast("bigint").alias("out_of_range_u"),
-            F.col("late_rows").cast("bigint").alias("late_rows"),
-            F.col("other_level").cast("bigint").alias("other_level"),
-        )
+    """Per node data-quality counts over the raw feed.
+
+    One scan and one shuffle of the rows, on the reading key: equal rows, then the
+    versions of a key, then the keys of a node are summed up on that partitioning.
+    """
+    checks = {
+        "null_u": F.col("u").isNull(),
+        "nan_u": F.isnan("u"),
+        "bad_phase": F.coalesce(~valid_phase("l1"), F.lit(True)),
+        "out_of_range_u": is_number("u") & ~plausible_u("u"),
+        "late_rows": is_late(),
+        "other_level": F.coalesce(F.col("lv") != 1, F.lit(True)),
+    }
+    key = ["node", "_phase", "data_time"]
+    keyed = readings.withColumn("_phase", phase("l1")).repartition(*key)
+    distinct_rows = keyed.groupBy("_phase", *READING_COLUMNS, "received_at").agg(F.count(F.lit(1)).alias("rows"))
+    values = F.struct("u", "ir", "ix")
+    per_key = distinct_rows.groupBy(*key).agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") - 1).alias("exact_repeats"),
+        # Two distinct value sets exist when the smallest and largest differ.
+        (F.min(values) != F.max(values)).cast("long").alias("corrected_keys"),
+        *[F.sum(F.when(found, F.col("rows")).otherwise(0)).alias(name) for name, found in checks.items()],
     )
+    counts = ("rows", "exact_repeats", "corrected_keys", *checks)
+    return per_key.groupBy("node").agg(*[F.sum(c).alias(c) for c in counts])

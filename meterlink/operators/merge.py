@@ -27,18 +27,24 @@ def impedance(r: Column, x: Column) -> Column:
     return F.sqrt(r * r + x * x)
 
 
-def parent_readings(pwp: DataFrame, parent: Column, level: Column, keys: tuple[str, ...] = ()) -> DataFrame:
+def parent_readings(
+    pwp: DataFrame, parent: Column, level: Column, keys: tuple[str, ...] = (), real_currents: bool = False
+) -> DataFrame:
     """Readings of the synthesized parent from regression rows with parameters.
 
-    Columns: keys..., lv, node, l1, data_time, u, ir, ix.
+    With ``real_currents`` y's currents count with their own sign, so branch
+    currents add up towards the root.  Columns: keys..., lv, node, l1, data_time, u, ir, ix.
     """
+    ir2, ix2 = F.col("ir2"), F.col("ix2")
+    if real_currents:
+        ir2, ix2 = -ir2, -ix2
     u = (
         F.col("u1")
         + F.col("u2")
         + F.col("ir1") * F.col("r1")
         + F.col("ix1") * F.col("x1")
-        + F.col("ir2") * F.col("r2")
-        + F.col("ix2") * F.col("x2")
+        + ir2 * F.col("r2")
+        + ix2 * F.col("x2")
     ) / F.lit(2.0)
     return pwp.select(
         *keys,
@@ -47,8 +53,8 @@ def parent_readings(pwp: DataFrame, parent: Column, level: Column, keys: tuple[s
         "l1",
         "data_time",
         u.alias("u"),
-        (F.col("ir1") + F.col("ir2")).alias("ir"),
-        (F.col("ix1") + F.col("ix2")).alias("ix"),
+        (F.col("ir1") + ir2).alias("ir"),
+        (F.col("ix1") + ix2).alias("ix"),
     )
 
 
@@ -132,6 +138,21 @@ def secondary_rows(fits: DataFrame, merges: DataFrame, keys: tuple[str, ...] = (
     )
 
 
+def line_losses(fits: DataFrame, merges: DataFrame, keys: tuple[str, ...] = ("node1", "node2")) -> DataFrame:
+    """Per merge and side the power lost on the child's line, in watts.
+
+    Per fitted phase this is the line's resistance times the mean of the child's
+    squared current (``i1_squared``, ``i2_squared`` of ``fits``); the phases are
+    summed.  A negative resistance gives a negative loss.  Columns: keys..., round, side, loss_w.
+    """
+    per_merge = fits.groupBy(*keys).agg(
+        F.sum(F.col("r1") * F.col("i1_squared")).alias("loss1"), F.sum(F.col("r2") * F.col("i2_squared")).alias("loss2")
+    )
+    return merges.join(per_merge, list(keys)).select(
+        *keys, "round", F.posexplode(F.array("loss1", "loss2")).alias("side", "loss_w")
+    )
+
+
 def phase_order(col: str = "phase") -> Column:
     """Position of a phase in A, B, C order."""
     expr = F.lit(len(PHASES))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlink.functions.readings import is_number, utc_hour
 from meterlink.functions.stats import pearson, pearson_aggs, with_pearson
 from meterlink.operators.clean import clean_rows, latest_per_key, usable_rows
 from meterlink.operators.registry import meter_areas, node_slots
@@ -229,11 +230,24 @@ def hourly_means(points: DataFrame) -> DataFrame:
     parent shares with its children's neighbours dwindle with every merge; hours don't.
     Hours without a current are left out: a line's parameters need them.
     """
-    hour = F.date_trunc("hour", "data_time").alias("data_time")
-    means = points.groupBy("area_id", "node", "l1", hour).agg(*[F.avg(c).alias(c) for c in ("u", "ir", "ix")])
+    hour = utc_hour().alias("data_time")
+    means = points.groupBy("area_id", "node", "l1", hour).agg(
+        *[F.avg(F.when(is_number(c), F.col(c))).alias(c) for c in ("u", "ir", "ix")]
+    )
     return means.where(F.col("ir").isNotNull() & F.col("ix").isNotNull())
 
 
+def fill_gaps(points: DataFrame, more: DataFrame) -> DataFrame:
+    """``points``, and of ``more`` those whose meter, phase and time ``points`` lacks.
+
+    Both hold one row per area, meter, phase and time; one aggregate over the two
+    reads each of them once.
+    """
+    both = points.withColumn("_source", F.lit(0)).unionByName(more.withColumn("_source", F.lit(1)))
+    found = both.groupBy("area_id", "node", "l1", "data_time").agg(F.min_by(F.struct("u", "ir", "ix"), "_source").alias("_values"))
+    return found.select("area_id", "node", "l1", "data_time", "_values.*")
+
+
 def pair_phase_candidates(points: DataFrame) -> DataFrame:
     """Per area every unordered meter pair crossed with the three phases."""
     pairs = area_pairs(points.select("area_id", "node").distinct())

@@ -19,14 +19,20 @@ def _num(col: str):
 
 
 def area_hourly_voltage(clean: DataFrame, meters: DataFrame) -> DataFrame:
-    """Per area, phase and UTC hour: meters, rows and the mean/min/max voltage."""
-    rows = clean.join(meter_areas(meters), "node", "inner").withColumn("hour", utc_hour())
-    return rows.groupBy("area_id", "l1", "hour").agg(
-        F.countDistinct("node").alias("n_meters"),
-        F.count(F.lit(1)).alias("n"),
-        F.avg("u").alias("mean_u"),
-        F.min("u").alias("min_u"),
-        F.max("u").alias("max_u"),
+    """Per area, phase and UTC hour: meters, rows and the mean/min/max voltage.
+
+    Readings are summed up per meter first, so the registry meets one row per
+    meter, phase and hour.
+    """
+    per_meter = clean.groupBy("node", "l1", utc_hour().alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("u").alias("sum_u"), F.min("u").alias("min_u"), F.max("u").alias("max_u")
+    )
+    return per_meter.join(meter_areas(meters), "node", "inner").groupBy("area_id", "l1", "hour").agg(
+        F.count(F.lit(1)).alias("n_meters"),
+        F.sum("n").alias("n"),
+        (F.sum("sum_u") / F.sum("n")).alias("mean_u"),
+        F.min("min_u").alias("min_u"),
+        F.max("max_u").alias("max_u"),
     )
 
 
@@ -67,8 +73,8 @@ def voltage_excursions(clean: DataFrame, meters: DataFrame) -> DataFrame:
 
 def phase_imbalance(clean: DataFrame, meters: DataFrame) -> DataFrame:
     """Per area and UTC hour: resistive current per phase and (max-min)/mean."""
-    rows = clean.where(is_number("ir")).join(meter_areas(meters), "node", "inner").withColumn("hour", utc_hour())
-    per = rows.groupBy("area_id", "hour").agg(
+    per_meter = clean.where(is_number("ir")).groupBy("node", "l1", utc_hour().alias("hour")).agg(F.sum("ir").alias("ir"))
+    per = per_meter.join(meter_areas(meters), "node", "inner").groupBy("area_id", "hour").agg(
         *[
             F.coalesce(F.sum(F.when(F.col("l1") == p, F.col("ir"))), F.lit(0.0)).alias(f"i_{p.lower()}")
             for p in ("A", "B", "C")
@@ -159,8 +165,8 @@ def approx_voltage_quantiles(clean: DataFrame, meters: DataFrame, accuracy: int
 
 def voltage_rank_in_area(clean: DataFrame, meters: DataFrame) -> DataFrame:
     """Per area, meters ranked by mean voltage (1 = lowest, competition ranking)."""
-    rows = clean.join(meter_areas(meters), "node", "inner")
-    per = rows.groupBy("area_id", "node").agg(F.count(F.lit(1)).alias("n"), F.avg("u").alias("mean_u"))
+    per_meter = clean.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.avg("u").alias("mean_u"))
+    per = per_meter.join(meter_areas(meters), "node", "inner").select("area_id", "node", "n", "mean_u")
     w = Window.partitionBy("area_id").orderBy("mean_u")
     return per.withColumn("rank", F.rank().over(w).cast("int"))
 

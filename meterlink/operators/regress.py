@@ -100,15 +100,14 @@ def all_pair_features(points: DataFrame) -> DataFrame:
 
 
 def merge_features(
-    points: DataFrame | list[DataFrame], merges: DataFrame, older: DataFrame | None = None, salts: int | None = None
+    points: DataFrame | list[DataFrame], merges: DataFrame, salts: int | None = None
 ) -> DataFrame:
     """Regression rows of the chosen pair of every area.
 
     ``merges`` has one row per area: (area_id, node_x, node_y).  Both sides
     are selected by a semi join with ``merges`` from the points - one frame
     or several parts, each selected on its own so that each keeps its
-    partitioning - and, when given, from the ``older`` synthesized readings;
-    the two small sides are then joined on their shared points.  With
+    partitioning; the two small sides are then joined on their shared points.  With
     ``salts`` the points are in the :func:`meterlink.operators.pairs.by_node`
     layout, so only the merge list moves even when it is too large to
     broadcast.
@@ -122,8 +121,6 @@ def merge_features(
         rows = rows_of_nodes(parts[0], keys, salts).select(*cols)
         for part in parts[1:]:
             rows = rows.unionByName(rows_of_nodes(part, keys, salts).select(*cols))
-        if older is not None:
-            rows = rows.unionByName(rows_of_nodes(older.select(*cols), keys))
         return rows
 
     return features_on_points(_x_side(side("node_x")), _y_side(side("node_y")), list(POINT_KEY)).select(

@@ -38,7 +38,9 @@ from meterlink.operators.pairs import POINT_KEY, by_node, corr_upper, rows_of_no
 
 POINT_COLUMNS = ("area_id", "node", "l1", "data_time", "u", "ir", "ix")
 FIT_COLUMNS = ("node1", "node2", "rsquare", "b0", "b1", "r1", "x1", "r2", "x2")
-PARENT_COLUMNS = (*POINT_COLUMNS, "lv", *FIT_COLUMNS)
+# The children's squared currents, for the losses on their lines.
+SQUARED_CURRENTS = ("i1_squared", "i2_squared")
+PARENT_COLUMNS = (*POINT_COLUMNS, "lv", *FIT_COLUMNS, *SQUARED_CURRENTS)
 AREA = ("area_id",)
 FIT_KEYS = ("area_id", "node1", "node2")
 
@@ -54,10 +56,15 @@ ROWS_PER_PARTITION = 1_000_000
 
 @dataclass
 class ClusterResult:
-    """Result tables of a clustering run."""
+    """Result tables of a clustering run.
+
+    ``losses`` has the power lost on each line of ``primary`` (area_id, DATA_ID,
+    LOSS_W); ``meters`` the meters that the run started with."""
 
     primary: DataFrame
     secondary: DataFrame
+    losses: DataFrame
+    meters: DataFrame
     roots: DataFrame
     merges: DataFrame
     rounds: int
@@ -222,12 +229,17 @@ class Clustering:
     ``points``: current usable readings of registered meters with their area
     (area_id, node, l1, data_time, u, ir, ix).  ``state_dir``: a folder in
     shared storage owned by this clustering; it is created on the first run
-    and read back on a resume.
+    and read back on a resume.  ``real_currents``: a parent carries the sum of its
+    children's real currents; a resumed run keeps the choice it was started with.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, recompute: bool = False, compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, recompute: bool = False,
+        compact_every: int = COMPACT_EVERY, real_currents: bool = False,
+    ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self.real_currents = real_currents
         self.recompute = recompute
         self.compact_every = compact_every
         self._layout_partitions: int | None = None
@@ -254,7 +266,10 @@ class Clustering:
         return self._layout_partitions
 
     def _points(self) -> DataFrame:
+        """The points of all areas that have anything to merge, laid out and cached."""
         pts = _read(self.spark, f"{self._start_dir()}/points")
+        nodes = _read(self.spark, f"{self._start_dir()}/nodes")
+        pts = pts.join(nodes.where("slot = 2"), "area_id", "left_semi")
         return pts.repartition(self._partitions(), *POINT_KEY).persist()
 
     def _start_dir(self) -> str | None:
@@ -262,10 +277,11 @@ class Clustering:
         if self._started is None:
             try:
                 # Two runs that both finished a start step agree on one of them.
-                attempt = _read(self.spark, f"{self.state_dir}/started").agg(F.min("attempt")).first()[0]
+                first = _read(self.spark, f"{self.state_dir}/started").orderBy("attempt").first()
             except AnalysisException:
                 return None
-            self._started = f"{self.state_dir}/start-{attempt}"
+            self.real_currents = first["real_currents"]
+            self._started = f"{self.state_dir}/start-{first['attempt']}"
         return self._started
 
     def start(self, points: DataFrame) -> DataFrame:
@@ -282,7 +298,8 @@ class Clustering:
         _write(nodes, f"{start_dir}/nodes")
         nodes = _read(self.spark, f"{start_dir}/nodes")
         _write(oriented_edges(corr_upper(pts), nodes), f"{start_dir}/edges")
-        self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append").parquet(f"{self.state_dir}/started")
+        started = self.spark.createDataFrame([(attempt, self.real_currents)], "attempt string, real_currents boolean")
+        started.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/started")
         return self._points()
 
     def run(self, points: DataFrame | None = None, max_rounds: int | None = None) -> ClusterResult:
@@ -357,8 +374,14 @@ class Clustering:
                 "area_id", F.col("node_x").alias("node1"), F.col("node_y").alias("node2"), "parent_id", "level"
             )
             pwp = R.with_params(features, fits, keys=FIT_KEYS).join(m, ["area_id", "node1", "node2"])
+            pwp = pwp.withColumns(
+                {f"i{i}_squared": F.col(f"ir{i}") * F.col(f"ir{i}") + F.col(f"ix{i}") * F.col(f"ix{i}") for i in (1, 2)}
+            )
             # Parent readings carry their phase's fit, so one write keeps both.
-            parents = M.parent_readings(pwp, F.col("parent_id"), F.col("level"), keys=(*AREA, *FIT_COLUMNS))
+            parents = M.parent_readings(
+                pwp, F.col("parent_id"), F.col("level"),
+                keys=(*AREA, *FIT_COLUMNS, *SQUARED_CURRENTS), real_currents=self.real_currents,
+            )
             _write(parents.select(*PARENT_COLUMNS), f"{out}/parents")
             new_parents = _read(spark, f"{out}/parents").select(*POINT_COLUMNS)
 
@@ -407,16 +430,18 @@ class Clustering:
             dirs = [self._round_dir(r, a) for r, a in done]
             merges = spark.read.parquet(*[f"{d}/merges" for d in dirs])
             parents = spark.read.parquet(*[f"{d}/parents" for d in dirs])
-            fits = parents.select(
-                "area_id", "node1", "node2", F.col("l1").alias("phase"), *FIT_COLUMNS[2:]
-            ).distinct()
+            # All rows of a merge and phase carry the same fit.
+            fits = parents.groupBy("area_id", "node1", "node2", F.col("l1").alias("phase")).agg(
+                *[F.first(c).alias(c) for c in FIT_COLUMNS[2:]], *[F.avg(c).alias(c) for c in SQUARED_CURRENTS]
+            )
             last = dirs[-1]
         else:
             schema = "area_id bigint, round int, node_x bigint, node_y bigint, slot_x int, slot_y int, n bigint, corr double, parent_id bigint, level int"
             merges = spark.createDataFrame([], schema)
             fits = spark.createDataFrame(
                 [],
-                "area_id bigint, node1 bigint, node2 bigint, phase string, rsquare double, b0 double, b1 double, r1 double, x1 double, r2 double, x2 double",
+                "area_id bigint, node1 bigint, node2 bigint, phase string, rsquare double, b0 double, b1 double, r1 double, x1 double, r2 double, x2 double, "
+                "i1_squared double, i2_squared double",
             )
             last = self._start_dir()
         mk = merges.select(
@@ -427,8 +452,12 @@ class Clustering:
         primary = M.number_primary(prim, partition=AREA)
         sec = M.secondary_rows(fits, mk, keys=FIT_KEYS)
         secondary = M.number_secondary(sec, partition=AREA, order_prefix=("round",))
+        losses = M.line_losses(fits, mk, keys=FIT_KEYS).select(
+            "area_id", (F.col("round") * 2 + F.col("side")).cast("bigint").alias("DATA_ID"), F.col("loss_w").alias("LOSS_W")
+        )
+        meters = _read(spark, f"{self._start_dir()}/nodes").select("area_id", "node")
         roots = _read(spark, f"{last}/nodes").select("area_id", "node", "slot")
-        return ClusterResult(primary, secondary, roots, merges, len(done), self.state_dir)
+        return ClusterResult(primary, secondary, losses, meters, roots, merges, len(done), self.state_dir)
 
 
 def _edges_after(self, rounds: int) -> DataFrame:
@@ -445,10 +474,10 @@ Clustering.edges_after = _edges_after
 
 def cluster(
     spark: SparkSession, points: DataFrame, state_dir: str, recompute: bool = False,
-    max_rounds: int | None = None, compact_every: int = COMPACT_EVERY,
+    max_rounds: int | None = None, compact_every: int = COMPACT_EVERY, real_currents: bool = False,
 ) -> ClusterResult:
     """Cluster every area of ``points``; a state that ``state_dir`` already holds is continued."""
-    run = Clustering(spark, state_dir, recompute=recompute, compact_every=compact_every)
+    run = Clustering(spark, state_dir, recompute=recompute, compact_every=compact_every, real_currents=real_currents)
     return run.run(points, max_rounds=max_rounds)
 
 

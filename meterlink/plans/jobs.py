@@ -24,7 +24,9 @@ from meterlink.operators import pairs as P
 from meterlink.operators import profile as PR
 from meterlink.operators import regress as R
 from meterlink.operators import registry as G
+from meterlink.operators.paths import paths_to_root
 from meterlink.plans import cluster as CL
+from meterlink.schema import PRIMARY_BY_AREA
 from meterlink.session import run_dir
 from meterlink.sources import csv_io, csv_lines
 from meterlink.sources import tables as T
@@ -447,20 +449,71 @@ def cluster_roots(spark: SparkSession, base: str) -> DataFrame:
     return CL.cluster(spark, pts, run_dir(spark, "cluster_roots")).roots
 
 
+def _listed_points(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly means of the validated current readings of every area in ``areas``."""
+    pts = P.hourly_means(_points(spark, base, plausible=True))
+    return pts.join(T.areas(spark, base), "area_id", "left_semi")
+
+
 def cluster_all_areas(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Whole job: validated current leaf readings of every listed area clustered to
     two roots; primary and secondary tables written, primary returned.
 
     Called again with the same ``state_dir`` (a folder in shared storage), a stopped job goes on."""
-    pts = P.hourly_means(_points(spark, base, plausible=True)).join(T.areas(spark, base), "area_id", "left_semi")
     state = state_dir or run_dir(spark, "cluster_all_areas")
-    result = CL.cluster(spark, pts, state)
+    result = CL.cluster(spark, _listed_points(spark, base), state)
     out = f"{state}/result-{uuid.uuid4().hex[:12]}"
     result.primary.write.parquet(f"{out}/primary")
     result.secondary.write.parquet(f"{out}/secondary")
     return spark.read.parquet(f"{out}/primary")
 
 
+def cluster_with_exports(
+    spark: SparkSession, base: str, state_dir: str | None = None, table_name: str | None = None
+) -> DataFrame:
+    """Cluster every listed area on the feed, its missing hours filled from raw CSV exports.
+
+    Invalid lines, and files without a header, go to a quarantine table.  The merged
+    readings are saved as a new catalog table, ``table_name``; both result tables are
+    written as CSV, and the primary one is returned as read back."""
+    state, attempt = state_dir or run_dir(spark, "cluster_with_exports"), uuid.uuid4().hex[:12]
+    out = f"{state}/result-{attempt}"
+    exported, _ = csv_lines.ingest(spark, f"{base.rstrip('/')}/reading_csv_lines.parquet", f"{out}/exports")
+    more = P.hourly_means(G.with_area(C.usable_exports(exported), T.meters(spark, base)))
+    merged = P.fill_gaps(_listed_points(spark, base), more.join(T.areas(spark, base), "area_id", "left_semi"))
+    name = table_name or f"merged_readings_{attempt}"
+    merged.write.option("path", f"{out}/readings").saveAsTable(name)
+
+    result = CL.cluster(spark, spark.table(name), f"{state}/clustering")
+    csv_io.write_csv(result.secondary, f"{out}/secondary")
+    return csv_io.primary_roundtrip(spark, result.primary.withColumnRenamed("area_id", "AREA_ID"), f"{out}/primary", PRIMARY_BY_AREA)
+
+
+def _lines(spark: SparkSession, base: str, state: str) -> tuple[CL.ClusterResult, DataFrame]:
+    """Every listed area clustered with branch currents that add up, and its written line table."""
+    result = CL.cluster(spark, _listed_points(spark, base), f"{state}/clustering", real_currents=True)
+    out = f"{state}/lines-{uuid.uuid4().hex[:12]}"
+    lines = result.primary.join(result.losses, ["area_id", "DATA_ID"]).withColumnRenamed("area_id", "AREA_ID")
+    lines.write.parquet(out)
+    return result, spark.read.parquet(out)
+
+
+def line_losses(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Every line of the rebuilt wiring with its resistance, reactance and mean power loss in watts."""
+    return _lines(spark, base, state_dir or run_dir(spark, "line_losses"))[1]
+
+
+def supply_paths(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Per meter the lines between it and the root of its area's wiring, summed up."""
+    state = state_dir or run_dir(spark, "supply_paths")
+    result, lines = _lines(spark, base, state)
+    edges = lines.select(
+        F.col("AREA_ID").alias("area_id"), F.col("NODE_ID").alias("node"), F.col("PARENT_NODE_ID").alias("parent"),
+        F.col("R").alias("r"), F.col("X").alias("x"),
+    )
+    return paths_to_root(spark, edges, result.meters, result.rounds, f"{state}/paths-{uuid.uuid4().hex[:12]}")
+
+
 # -- raw CSV ingest -----------------------------------------------------------------
 
 def _csv_ingest(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,6 @@ resistive and reactive parts of the current, ``ir`` and ``ix``.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -39,8 +38,6 @@ READINGS = StructType(
 READINGS_CSV_HEADER = ("LV", "NODE", "L1", "DATA_TIME", "U", "IR", "IX")
 
 # Primary result table: one child-to-parent edge per merged child.
-PRIMARY_COLUMNS = ("DATA_ID", "NODE_ID", "PARENT_NODE_ID", "RSQUARED", "R", "X", "Z", "B0", "B1")
-
 PRIMARY = StructType(
     [
         StructField("DATA_ID", LongType()),
@@ -55,17 +52,8 @@ PRIMARY = StructType(
     ]
 )
 
-# Secondary result table: one row per merged child and fitted phase.
-SECONDARY_COLUMNS = ("DATA_ID", "PHASE", "RSQUARED", "R", "X", "B0", "B1", "RESULT_DATA_ID", "Z")
-
-SLOTS = StructType(
-    [
-        StructField("area_id", LongType()),
-        StructField("node", LongType()),
-        StructField("slot", IntegerType()),
-        StructField("active", BooleanType()),
-    ]
-)
+# The same for several areas.
+PRIMARY_BY_AREA = StructType([StructField("AREA_ID", LongType()), *PRIMARY.fields])
 
 # Names of the fitted line parameters, in the order the regression reports them:
 # R squared, intercept, then the coefficients of u1, ir1, ix1, ir2, ix2.

@@ -101,7 +101,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> Column:
         # Position of the name in the file's header (1-based).
-        # A file without a header has no positions: its lines fail as bad numbers.
         pos = F.nullif(F.array_position(F.col("_hdr"), F.lit(name)).cast("int"), F.lit(0))
         return F.trim(F.try_element_at(F.col("_f"), pos))
 
@@ -118,8 +117,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     phase_ok = phase(l1).isin(*PHASES)
     time = _parse_time(dt)
+    has_header = F.size(F.array_except(F.array(*[F.lit(n_) for n_ in READINGS_CSV_HEADER]), "_hdr")) == 0
     reason = (
-        F.when(~count_ok, "field_count")
+        F.when(~has_header, "no_header")
+        .when(~count_ok, "field_count")
         .when(~F.coalesce(numbers_ok, F.lit(False)), "bad_number")
         .when(~F.coalesce(phase_ok, F.lit(False)), "bad_phase")
         .when(time.isNull(), "bad_time")
