@@ -15,8 +15,8 @@ Draws are grouped into bands.  Documents that agree in a band are candidates,
 and every link is verified on the whole shingle sets.
 
 Documents of one band are not all paired: each is compared with one leader.
-Bands whose documents are still in several classes get another leader, until
-no band yields a new link.
+Bands whose documents are still in several classes then get a few other leaders
+at a time, each from another class, until no band yields a new link.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 18, 5
 #: Document frequencies are kept for 2 to this power buckets of shingles.
 BUCKET_BITS = 17
+#: Leaders of a band in each round after the first.
+LEADERS = 4
+#: Keys that the rows of one class are dealt over.
+CLASS_SALTS = 16
 _KEY = np.uint64(16)
 
 
@@ -167,8 +171,9 @@ def near_duplicates(
         .select(F.col("row").alias("node"), F.posexplode("bands").alias("band", "key"))
         .select("node", F.xxhash64("band", "key").alias("key"))
     )
-    shared = in_bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    in_bands = _written(spark, in_bands.join(shared, "key"), f"{folder}/bands")
+    shared = in_bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # A node's class is itself until a link is found.
+    in_bands = _written(spark, in_bands.join(shared, "key").withColumn("class", F.col("node")), f"{folder}/bands")
 
     sets = _shingle_sets(spark, docs, texts, in_bands, width, f"{folder}/sets")
 
@@ -181,32 +186,35 @@ def near_duplicates(
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    links = classes = None
     for step in count():
-        # A node's class so far is itself until a link is found.
-        now = in_bands.withColumn("class", F.col("node"))
-        if classes is not None:
-            now = in_bands.join(classes, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class"))
+        # The first leader of a band has met all of it; two documents have nothing left to compare.
+        now = in_bands.where("n > 2") if step else in_bands
         order = F.struct(F.xxhash64("node", F.lit(step)).alias("h"), "node", "class") if step else F.struct("node", "class")
-        leaders = now.groupBy("key").agg(F.min(order).alias("lead"), F.min("class").alias("low"), F.max("class").alias("high"))
-        leaders = leaders.where("low <> high").select("key", F.col("lead.node").alias("a"), F.col("lead.class").alias("a_class"))
-        pairs = now.join(leaders, "key").where("class <> a_class").select("a", F.col("node").alias("b")).distinct()
+        slot = F.pmod(F.xxhash64("class", F.lit(step)), F.lit(LEADERS if step else 1))
+        leaders = now.groupBy("key", slot.alias("slot")).agg(F.min(order).alias("lead"))
+        leaders = leaders.select("key", F.col("lead.node").alias("a"), F.col("lead.class").alias("a_class"))
+        pairs = now.join(leaders, "key").where("class <> a_class").select("a", "a_class", F.col("node").alias("b"), F.col("class").alias("b_class"))
         new = (
-            pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+            pairs.distinct()
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .select("a", "b", "left", "right")
+            .select("a_class", "b_class", "left", "right")
             .mapInArrow(verified, "a long, b long")
         )
         new = _written(spark, new, f"{folder}/links-{step}")
         if new.isEmpty():
             break
-        links = new if links is None else links.unionAll(new)
-        classes = components(spark, links, f"{folder}/classes-{step}")
+        # Links join whole classes.  One class may hold many rows, so they are dealt over several keys.
+        merged = components(spark, new, f"{folder}/classes-{step}").select(
+            F.col("node").alias("class"), "component", F.explode(F.sequence(F.lit(0), F.lit(CLASS_SALTS - 1))).alias("salt")
+        )
+        moved = in_bands.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(CLASS_SALTS)).cast("int")).join(merged, ["class", "salt"], "left")
+        moved = moved.select("key", "node", "n", F.coalesce("component", "class").alias("class"))
+        in_bands = _written(spark, moved, f"{folder}/bands-{step}")
     idf.destroy()  # all that needed it is written
 
-    named = texts.withColumn("component", F.col("node"))
-    if classes is not None:
-        named = texts.join(classes, "node", "left").select("text_key", "node", F.coalesce("component", "node").alias("component"))
+    classes = in_bands.select("node", "class").distinct()
+    named = texts.join(classes, "node", "left").select("text_key", "node", F.coalesce("class", "node").alias("component"))
     lead = texts.select(F.col("node").alias("component"), F.col("text_key").alias("class_key"))
     named = _written(spark, named.join(lead, "component").select("text_key", "class_key"), f"{folder}/named")
     return all_rows.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "text_key", "class_key")
