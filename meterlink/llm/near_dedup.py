@@ -14,20 +14,21 @@ an empty cell takes over the draw of another cell, in an order fixed for all.
 Draws are grouped into bands.  Documents that agree in a band are candidates,
 and every link is verified on the whole shingle sets.
 
-Documents of one band are not all paired: each is compared with one leader.
-Bands whose documents are still in several classes then get a few other leaders
-at a time, each from another class, until no band yields a new link.
+Documents of one band are not all paired: each is compared with up to 128 leaders
+of the band, which covers a band of up to 128 documents in full.  Larger bands get
+other leaders, each from another class, until no band yields a new link.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlink.llm.components import components
@@ -39,8 +40,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 18, 5
 #: Document frequencies are kept for 2 to this power buckets of shingles.
 BUCKET_BITS = 17
-#: Leaders of a band in each round after the first.
-LEADERS = 4
+#: Documents of a band that all others are compared with at a time.
+LEADERS = 128
+#: Documents of a band that one task compares with its leaders.
+BAND_BLOCK = 4000
 #: Keys that the rows of one class are dealt over.
 CLASS_SALTS = 16
 _KEY = np.uint64(16)
@@ -113,19 +116,50 @@ def band_keys(texts: list[str | None], idf: np.ndarray, width: int = WIDTH, band
     return [k if s else None for k, s in zip(keys.view(np.int64), some, strict=True)]
 
 
-def weighted_jaccard(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
-    """Similarity of two sorted arrays of (shingle, occurrences)."""
-    keys = np.concatenate((a["s"], b["s"]))
-    order = np.argsort(keys, kind="stable")
-    keys, times = keys[order], np.concatenate((a["n"], b["n"]))[order].astype(np.float64)
-    same = np.flatnonzero(keys[1:] == keys[:-1])
-    weight = idf[_bucket(keys)]
-    both = (np.minimum(times[same], times[same + 1]) * weight[same]).sum()
-    total = (times * weight).sum() - both
-    return float(both / total) if total else 1.0
+_SET = np.dtype([("s", "<u8"), ("n", "<u4")])
 
 
-_SET = np.dtype([("s", "<u8"), ("n", "<u4")])
+class Leaders:
+    """Weighted shingle sets to compare others with, all at once."""
+
+    def __init__(self, sets: list[np.ndarray], idf: np.ndarray) -> None:
+        self.idf = idf
+        shingles, times = np.concatenate([x["s"] for x in sets]), np.concatenate([x["n"] for x in sets])
+        owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        self.weights = np.bincount(owner, times * idf[_bucket(shingles)], len(sets))
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.times, self.owner = shingles[order], times[order], owner[order]
+
+    def similarity(self, one: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarity of a set of (shingle, occurrences) to each leader's."""
+        shingles, times = np.ascontiguousarray(one["s"]), np.ascontiguousarray(one["n"])
+        weight = self.idf[_bucket(shingles)]
+        start = np.searchsorted(self.shingles, shingles)
+        found = np.searchsorted(self.shingles, shingles, side="right") - start
+        mine = np.repeat(np.arange(len(one)), found)
+        theirs = np.arange(len(mine)) + np.repeat(start - np.cumsum(found) + found, found)
+        both = np.bincount(self.owner[theirs], np.minimum(times[mine], self.times[theirs]) * weight[mine], len(self.weights))
+        return both / ((times * weight).sum() + self.weights - both)
+
+
+def _links(rows: Iterator[tuple], idf: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between classes, from rows of ``key, block, follows, class, shingles`` in this order.
+
+    Leaders come first in their block.  Classes already joined through a leader are
+    not linked with each other again.
+    """
+    for (_, _, follows), part in groupby(rows, key=itemgetter(0, 1, 2)):
+        if not follows:
+            part = list(part)
+            leaders = Leaders([np.frombuffer(r[4], _SET) for r in part], idf)
+            classes = np.array([r[3] for r in part])
+        for *_, own, shingles in part:
+            alike = leaders.similarity(np.frombuffer(shingles, _SET)) >= similarity
+            joined = {own, *classes[alike].tolist()}
+            if len(joined) > 1:
+                low = min(joined)
+                yield from ((other, low) for other in joined if other != low)
+                classes[np.isin(classes, list(joined))] = low
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -177,29 +211,30 @@ def near_duplicates(
 
     sets = _shingle_sets(spark, docs, texts, in_bands, width, f"{folder}/sets")
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            alike = [
-                weighted_jaccard(np.frombuffer(x.as_buffer(), _SET), np.frombuffer(y.as_buffer(), _SET), idf.value) >= similarity
-                for x, y in zip(left, right, strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns), strict=True) for b in small_batches(batches))
+        found = _links(rows, idf.value, similarity)
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*some, strict=True)], ["a", "b"])
 
     for step in count():
-        # The first leader of a band has met all of it; two documents have nothing left to compare.
-        now = in_bands.where("n > 2") if step else in_bands
-        order = F.struct(F.xxhash64("node", F.lit(step)).alias("h"), "node", "class") if step else F.struct("node", "class")
-        slot = F.pmod(F.xxhash64("class", F.lit(step)), F.lit(LEADERS if step else 1))
-        leaders = now.groupBy("key", slot.alias("slot")).agg(F.min(order).alias("lead"))
-        leaders = leaders.select("key", F.col("lead.node").alias("a"), F.col("lead.class").alias("a_class"))
-        pairs = now.join(leaders, "key").where("class <> a_class").select("a", "a_class", F.col("node").alias("b"), F.col("class").alias("b_class"))
+        # A band without other documents than its leaders is compared in full by the first round.
+        now = in_bands.where(F.col("n") > LEADERS) if step else in_bands
+        heads = now.groupBy("key", "class").agg(F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("h"), "node")).alias("head"))
+        place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("class", F.lit(step)), "class"))
+        heads = heads.withColumn("place", place).where(F.col("place") <= LEADERS)
+        unsettled = heads.groupBy("key").agg(F.collect_list("head.node").alias("leaders")).where(F.size("leaders") > 1)
+        # A large band is dealt over blocks, each with all its leaders.
+        last = F.floor((F.col("n") - 1) / BAND_BLOCK)
+        block = F.when(F.col("follows"), F.array(F.pmod(F.xxhash64("node"), last + 1))).otherwise(F.sequence(F.lit(0).cast("long"), last))
         new = (
-            pairs.distinct()
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .select("a_class", "b_class", "left", "right")
-            .mapInArrow(verified, "a long, b long")
+            now.join(unsettled, "key")
+            .select("node", "key", "class", "n", (~F.array_contains("leaders", F.col("node"))).alias("follows"))
+            .join(sets, "node")
+            .select("key", F.explode(block).alias("block"), "follows", "class", "shingles")
+            .repartition("key", "block")
+            .sortWithinPartitions("key", "block", "follows")
+            .mapInArrow(compared, "a long, b long")
         )
         new = _written(spark, new, f"{folder}/links-{step}")
         if new.isEmpty():
