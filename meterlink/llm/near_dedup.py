@@ -16,7 +16,10 @@ and every link is verified on the whole shingle sets.
 
 Documents of one band are not all paired: each is compared with up to 128 leaders
 of the band, which covers a band of up to 128 documents in full.  Larger bands get
-other leaders, each from another class, until no band yields a new link.
+other leaders, each from another class, until no band yields a new link.  That joins
+large groups at little cost; an exact search then finds every link that is left between
+documents of large bands.  Two similar sets share one of their rarest shingles, so only
+documents that do are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +48,8 @@ BUCKET_BITS = 17
 LEADERS = 128
 #: Documents of a band that one task compares with its leaders.
 BAND_BLOCK = 4000
+#: Documents with the same rare shingle that one task pairs with as many others.
+PAIR_BLOCK = 1000
 #: Keys that the rows of one class are dealt over.
 CLASS_SALTS = 16
 _KEY = np.uint64(16)
@@ -162,6 +168,93 @@ def _links(rows: Iterator[tuple], idf: np.ndarray, similarity: float) -> Iterato
                 classes[np.isin(classes, list(joined))] = low
 
 
+def _bucket_counts(sets: DataFrame) -> np.ndarray:
+    """Documents with a shingle in each bucket, each set of ``shingles, times`` counted ``times`` times."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for shingles, times in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                np.add.at(total, _bucket(np.frombuffer(shingles, _SET)["s"]), times)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    found = sets.select("shingles", F.col("times").cast("long")).mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(1 << BUCKET_BITS, np.int64)
+    n[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return n
+
+
+#: A set's weight from one of its shingles on, in the order of rarity, and in all.
+_MEASURES = ["rest", "whole"]
+
+
+def rarest(one: np.ndarray, idf: np.ndarray, common: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of a set, each with the ``_MEASURES``.
+
+    The order is the same for all sets.  What follows the rarest shingles weighs too little
+    for a similar set to share nothing else.
+    """
+    one = one[np.lexsort((one["s"], common[_bucket(one["s"])]))]
+    rest = np.cumsum((one["n"] * idf[_bucket(one["s"])])[::-1])[::-1]
+    keep = rest >= similarity * rest[:1] * (1 - 1e-9)
+    return one["s"][keep].astype(np.int64), rest[keep], np.repeat(rest[:1], keep.sum())
+
+
+def _may_be_alike(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sets whose first common shingle has these measures can be similar."""
+    return np.minimum(x[0], y[0]) >= similarity / (1 + similarity) * (x[1] + y[1]) * (1 - 1e-9)
+
+
+def _remaining_links(spark: SparkSession, in_bands: DataFrame, sets: DataFrame, idf: Broadcast, similarity: float, folder: str) -> DataFrame:
+    """``a, b``: classes with similar documents, among all documents of bands with more than ``LEADERS``."""
+    large = in_bands.where(F.col("n") > LEADERS)
+    split = large.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+    crowd = _written(spark, large.join(split, "key").select("node", "class").distinct().join(sets, "node"), f"{folder}/crowd")
+    common = spark.sparkContext.broadcast(_bucket_counts(crowd.withColumn("times", F.lit(1))))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = [rarest(np.frombuffer(x, _SET), idf.value, common.value, similarity) for x in batch.column(2).to_pylist()]
+            if found:
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+                columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), *columns], ["node", "class", "shingle", *_MEASURES])
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns), strict=True) for b in small_batches(batches))
+        for (_, low, high), part in groupby(rows, key=itemgetter(0, 1, 2)):
+            own, node, classes, *measures = (np.array(c) for c in list(zip(*part, strict=True))[3:])
+            measures = np.stack(measures)
+            for i in np.flatnonzero(own == low):
+                other = (own == high) & (classes != classes[i]) & ((node > node[i]) | (low != high))
+                other &= _may_be_alike(measures[:, i], measures, similarity)
+                if other.any():
+                    b = node[other]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(b, node[i])), pa.array(np.maximum(b, node[i]))], ["x", "y"])
+
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            one, other = ([np.frombuffer(x, _SET) for x in batch.column(i).to_pylist()] for i in (2, 3))
+            alike = pa.array([bool(Leaders([x], idf.value).similarity(y)[0] >= similarity) for x, y in zip(one, other, strict=True)], pa.bool_())
+            yield batch.select([0, 1]).filter(alike)
+
+    rare = _written(spark, crowd.select("node", "class", "shingles").mapInArrow(marked, "node long, class long, shingle long, rest double, whole double"), f"{folder}/rare")
+    shared = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    # Documents with one shingle are dealt over blocks; each two blocks meet in one task.
+    last = F.floor((F.col("n") - 1) / PAIR_BLOCK)
+    met = rare.join(shared.select("shingle", "n"), "shingle").withColumn("own", F.pmod(F.xxhash64("node"), last + 1))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    met = met.select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "class", *_MEASURES)
+    met = met.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
+    pairs = met.mapInArrow(paired, "x long, y long").distinct()
+    side = lambda node, name: crowd.select(F.col("node").alias(node), F.col("class").alias(name), F.col("shingles").alias(f"{name}_set"))
+    pairs = pairs.join(side("x", "a"), "x").join(side("y", "b"), "y").select("a", "b", "a_set", "b_set")
+    links = _written(spark, pairs.mapInArrow(verified, "a long, b long").distinct(), f"{folder}/links")
+    common.destroy()
+    return links
+
+
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
@@ -237,8 +330,10 @@ def near_duplicates(
             .mapInArrow(compared, "a long, b long")
         )
         new = _written(spark, new, f"{folder}/links-{step}")
-        if new.isEmpty():
-            break
+        if settled := new.isEmpty():
+            new = _remaining_links(spark, in_bands, sets, idf, similarity, f"{folder}/remaining")
+            if new.isEmpty():
+                break
         # Links join whole classes.  One class may hold many rows, so they are dealt over several keys.
         merged = components(spark, new, f"{folder}/classes-{step}").select(
             F.col("node").alias("class"), "component", F.explode(F.sequence(F.lit(0), F.lit(CLASS_SALTS - 1))).alias("salt")
@@ -246,6 +341,8 @@ def near_duplicates(
         moved = in_bands.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(CLASS_SALTS)).cast("int")).join(merged, ["class", "salt"], "left")
         moved = moved.select("key", "node", "n", F.coalesce("component", "class").alias("class"))
         in_bands = _written(spark, moved, f"{folder}/bands-{step}")
+        if settled:
+            break
     idf.destroy()  # all that needed it is written
 
     classes = in_bands.select("node", "class").distinct()

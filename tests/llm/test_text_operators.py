@@ -174,6 +174,20 @@ def test_near_duplicates_are_the_links_of_brute_force(spark):
     assert kept.count() == len(set(classes.values()))
 
 
+def test_near_duplicates_in_a_large_band_are_all_found(spark, monkeypatch):
+    """Two texts that are alike only to each other, in bands with far more documents than leaders."""
+    monkeypatch.setattr(near_dedup, "LEADERS", 2)
+    monkeypatch.setattr(near_dedup, "PAIR_BLOCK", 7)
+    shared = words(300, 1)
+    texts = [" ".join(shared + words(45, 500 + k)) for k in range(300)]
+    texts.append(texts[0] + " zz")
+    # A single draw, for most texts from what all share: the two meet in a large band only.
+    found = near_dedup.near_duplicates(spark, table(spark, texts), bands=1, rows=1).collect()
+    classes = {r.doc_id: bytes(r.class_key) for r in found}
+    assert classes[0] == classes[300]
+    assert len(set(classes.values())) == 300
+
+
 def test_near_duplicates_of_odd_rows(spark, odd, empty):
     kept = [r.text for r in near_dedup.one_of_each(spark, odd).collect()]
     assert kept.count("same text") == 1
