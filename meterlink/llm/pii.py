@@ -24,7 +24,9 @@ _NUMBERS = [
     r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?[\w])",  # network address
     r"\d(?:[ -]?\d){12,18}(?!\w)",  # payment card or account number
     r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]?\d{4}(?!\w)",  # telephone
-    r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)",  # international telephone
+    r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,13}(?!\w)",  # international telephone
+    r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)",  # short international telephone
+    r"0\d(?:[ .-]\d\d){4}(?!\w)",  # telephone in groups of two
     r"\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
 ]
 _CODES = [
@@ -36,7 +38,7 @@ _EMAIL = rf"[{_W}._%+-]++@[{_W}-]+(?:\.[{_W}-]+)*\.\p{{L}}{{2,}}"
 _SECRET = r"(?<=[\"'])(?<=(?:token|secret|password|passwd|key)[\"']?\s{0,2}[=:]\s{0,2}[\"'])[^\"'\s]{8,}(?=[\"'])"
 #: Everything that is replaced.  Each kind is tried only where a word starts, and only after its first character.
 PATTERN = (
-    rf"(?<![{_W}])(?:(?=[+(\d])(?<![.+(])(?:{'|'.join(_NUMBERS)})|(?=[A-Z])(?:{'|'.join(_CODES)})"
+    rf"(?<![{_W}])(?:(?=[+(\d])(?<![.+])(?:{'|'.join(_NUMBERS)})|(?=[A-Z])(?:{'|'.join(_CODES)})"
     rf"|(?=[MHFSDг]){_NAME}|(?<![._%+-]){_EMAIL})|{_SECRET}"
 )
 

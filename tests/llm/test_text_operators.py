@@ -245,6 +245,25 @@ def test_surrogates_keep_format_identity_and_distinctness(spark, odd, empty):
     assert pii.replace_personal_data(spark, empty, "x").count() == 0
 
 
+def test_numbers_are_found_in_brackets_in_quotes_and_at_both_ends(spark):
+    """All numbers are made up for the test."""
+    numbers = ["10.1.2.3", "4111111111111111", "4111 1111 1111 1111", "555-123-4567", "(555) 123-4567", "123-45-6789"]
+    numbers += ["+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "+44 (0)20 7946 0958", "+49 30 123456"]
+    frames = ["{}", "({})", '"{}"', "'{}'", "{} is it", "it is {}", "it is {}."]
+    texts = [f.format(n) for n in numbers for f in frames]
+    got = {r.doc_id: r.text for r in pii.replace_personal_data(spark, table(spark, texts), "secret").collect()}
+    for i, text in enumerate(texts):
+        number, frame = numbers[i // len(frames)], frames[i % len(frames)]
+        before, after = frame.split("{}")
+        assert got[i].startswith(before) and got[i].endswith(after), (text, got[i])
+        new = got[i][len(before) : len(got[i]) - len(after)]
+        assert new != number, text
+        if number != "10.1.2.3":
+            assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number), (text, new)
+    plain = ["on 01.02.2024 10:30", "add +100 or +12", "version 2.0 (2024)", "rows 10 20 30 40"]
+    assert {r.text for r in pii.replace_personal_data(spark, table(spark, plain), "secret").collect()} == set(plain)
+
+
 # -- shards, rules, mixing ------------------------------------------------------------------
 
 def test_shards_follow_weights_and_only_changed_subtrees_move(spark, odd):
