@@ -35,11 +35,14 @@ _CODES = [
 ]
 _NAME = _TITLE + r"\.? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?: \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?)?"
 _EMAIL = rf"[{_W}._%+-]++@[{_W}-]+(?:\.[{_W}-]+)*\.\p{{L}}{{2,}}"
-_SECRET = r"(?<=[\"'])(?<=(?:token|secret|password|passwd|key)[\"']?\s{0,2}[=:]\s{0,2}[\"'])[^\"'\s]{8,}(?=[\"'])"
+_SECRET_WORD = r"(?i:token|secret|password|passwd|key)[\"']?\s{0,2}[=:]\s{0,2}"
+_SECRET = rf"(?<=[\"'])(?<={_SECRET_WORD}[\"'])[^\"'\s]{{8,}}(?=[\"'])"
+#: A value without quotes, up to white space; punctuation at its end belongs to the sentence.
+_BARE_SECRET = rf"(?<=[=:\s])(?<={_SECRET_WORD})[^\"'\s=:][^\"'\s]{{7,}}(?<![.,;:!?)\]}}])"
 #: Everything that is replaced.  Each kind is tried only where a word starts, and only after its first character.
 PATTERN = (
     rf"(?<![{_W}])(?:(?=[+(\d])(?<![.+])(?:{'|'.join(_NUMBERS)})|(?=[A-Z])(?:{'|'.join(_CODES)})"
-    rf"|(?=[MHFSDг]){_NAME}|(?<![._%+-]){_EMAIL})|{_SECRET}"
+    rf"|(?=[MHFSDг]){_NAME}|(?<![._%+-]){_EMAIL})|{_SECRET}|{_BARE_SECRET}"
 )
 
 #: Invented names by role, gender and script.

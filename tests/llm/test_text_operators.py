@@ -264,6 +264,17 @@ def test_numbers_are_found_in_brackets_in_quotes_and_at_both_ends(spark):
     assert {r.text for r in pii.replace_personal_data(spark, table(spark, plain), "secret").collect()} == set(plain)
 
 
+def test_secrets_are_found_in_any_case_and_without_quotes(spark):
+    """All secrets are made up for the test."""
+    secret = "9233A8ECx77q"
+    frames = ['TOKEN = "{}"', "Password: '{}'", "API_KEY={}", "export password={} now", "Secret: {}.", "token={}, next", '{{"key": "{}"}}']
+    docs = table(spark, [f.format(secret) for f in frames])
+    got = {r.doc_id: r.text for r in pii.replace_personal_data(spark, docs, "secret").collect()}
+    new = re.search(r'"(.*)"', got[0])[1]
+    assert new != secret and len(new) == len(secret)
+    assert [got[i] for i in range(len(frames))] == [f.format(new) for f in frames]
+
+
 # -- shards, rules, mixing ------------------------------------------------------------------
 
 def test_shards_follow_weights_and_only_changed_subtrees_move(spark, odd):
