@@ -5,6 +5,8 @@ an invented one of its kind, in the same format, script and gender.  The surroga
 a keyed hash of what was found, so the same person or number has the same surrogate in all
 documents and whatever the spelling.  Surrogates are checked against each other and against
 everything found: where two would be equal, or one exists, another is drawn.
+
+A name found by its title is also replaced where the same text mentions it without one.
 """
 
 from __future__ import annotations
@@ -154,6 +156,16 @@ def _rendered(mention: Column, names: Column) -> Column:
     return F.when(mention.rlike(r"^[\d +().-]+$") & ~mention.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), digits).otherwise(F.concat(F.when(title != "", title).otherwise(""), F.array_join(names, " ")))
 
 
+#: A word, with a second surname or given name after a hyphen, or what is between words.
+_WORD = r"\p{L}+(?:-\p{Lu}\p{Ll}+)?|\P{L}+"
+
+
+def _without_titles(text: Column, names: Column) -> Column:
+    """The text with each word that is one of the names replaced."""
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.when(names.isNull(), text).otherwise(F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at(names, w), w)), ""))
+
+
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``; all other columns, and texts without personal data, unchanged.
 
@@ -168,16 +180,22 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     mentions = found.select("mention").distinct()
     parts = mentions.select("mention", F.posexplode(_parts(F.col("mention"))).alias("i", "part")).select("mention", "i", "part.*")
     surrogates = assign_surrogates(spark, parts.select("kind", "identity").distinct(), key, folder)
-    rendered = parts.join(surrogates, ["kind", "identity"]).groupBy("mention").agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("s"))
+    parts = parts.join(surrogates, ["kind", "identity"])
+    rendered = parts.groupBy("mention").agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("s"))
     rendered = rendered.select("mention", _rendered(F.col("mention"), F.col("s.surrogate")).alias("new"))
     # Equal texts have equal mentions: one row for each place in a text.
     places = found.distinct().join(rendered, "mention")
     texts = places.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("s")).select("text_key", F.col("s.new").alias("new"))
+    # A word that is both a given name and a surname in a text counts as the surname.
+    names = found.join(parts.where("kind like 'given%' or kind like 'surname%'"), "mention")
+    names = names.groupBy("text_key", "identity").agg(F.max(F.struct("kind", "surrogate")).alias("best"))
+    names = names.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("identity", "best.surrogate"))).alias("names"))
+    texts = texts.join(names, "text_key", "left")
 
     rows = docs.select(F.struct("*").alias("row"))
     text = F.col("row.text")
     has = F.coalesce(F.regexp_like(text, pattern), F.lit(False))
     between = F.split(text, PATTERN, -1)
-    joined = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
+    joined = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(_without_titles(F.coalesce(a, F.lit("")), F.col("names")), F.coalesce(b, F.lit("")))), "")
     changed = rows.where(has).withColumn("text_key", F.md5(text)).join(texts, "text_key").select(F.col("row").withField("text", joined).alias("row"))
     return rows.where(~has).unionAll(changed).select("row.*")

@@ -275,6 +275,16 @@ def test_secrets_are_found_in_any_case_and_without_quotes(spark):
     assert [got[i] for i in range(len(frames))] == [f.format(new) for f in frames]
 
 
+def test_names_without_title_follow_those_with_one(spark):
+    """All names are made up for the test."""
+    texts = ["Mr John Gray called. Gray said: John's gray hat, a Gray-led team.\nMrs Gray left.", "Gray and John stay: no title here, a@b.org."]
+    got = {r.doc_id: r.text for r in pii.replace_personal_data(spark, table(spark, texts), "secret").collect()}
+    given, surname = re.match(r"Mr (\S+) (\S+) called", got[0]).groups()
+    assert given != "John" and surname != "Gray"
+    assert got[0] == texts[0].replace("John", given).replace("Gray", surname)
+    assert got[1].startswith("Gray and John stay")
+
+
 # -- shards, rules, mixing ------------------------------------------------------------------
 
 def test_shards_follow_weights_and_only_changed_subtrees_move(spark, odd):
