@@ -39,8 +39,12 @@ _NAME = _TITLE + r"\.? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?: \p{Lu}\p{Ll}+(?:-\p{L
 _EMAIL = rf"[{_W}._%+-]++@[{_W}-]+(?:\.[{_W}-]+)*\.\p{{L}}{{2,}}"
 _SECRET_WORD = r"(?i:token|secret|password|passwd|key)[\"']?\s{0,2}[=:]\s{0,2}"
 _SECRET = rf"(?<=[\"'])(?<={_SECRET_WORD}[\"'])[^\"'\s]{{8,}}(?=[\"'])"
+#: A word "key" alone is common in prose and code: what follows it without quotes is a secret only with a digit.
+_LONE_KEY = r"(?<!(?<![\w-])(?i:key)\s{0,2}[=:]\s{0,2})"
 #: A value without quotes, up to white space; punctuation at its end belongs to the sentence.
-_BARE_SECRET = rf"(?<=[=:\s])(?<={_SECRET_WORD})[^\"'\s=:][^\"'\s]{{7,}}(?<![.,;:!?)\]}}])"
+_BARE_SECRET = (
+    rf"(?<=[=:\s])(?<={_SECRET_WORD})(?:(?=\S*\d)|{_LONE_KEY})[^\"'\s=:][^\"'\s]{{7,}}(?<![.,;:!?)\]}}])"
+)
 #: Everything that is replaced.  Each kind is tried only where a word starts, and only after its first character.
 PATTERN = (
     rf"(?<![{_W}])(?:(?=[+(\d])(?<![.+])(?:{'|'.join(_NUMBERS)})|(?=[A-Z])(?:{'|'.join(_CODES)})"

@@ -273,6 +273,8 @@ def test_secrets_are_found_in_any_case_and_without_quotes(spark):
     new = re.search(r'"(.*)"', got[0])[1]
     assert new != secret and len(new) == len(secret)
     assert [got[i] for i in range(len(frames))] == [f.format(new) for f in frames]
+    plain = "The key: understanding it."
+    assert pii.replace_personal_data(spark, table(spark, [plain]), "secret").first().text == plain
 
 
 def test_names_without_title_follow_those_with_one(spark):
