@@ -1,7 +1,7 @@
 """Near-duplicate classes by improved consistent weighted sampling.
 
 A document is the weighted set of its word shingles: occurrences times inverse
-document frequency.  Document frequencies are counted over all documents in a
+document frequency.  Document frequencies are counted over all distinct texts in a
 fixed number of buckets, so the table that tasks need has the same size for any
 corpus; a passage that many documents share stands out from its bucket's usual
 count and weighs less.
@@ -12,7 +12,8 @@ a probability equal to their weighted Jaccard similarity.  The shingles are deal
 into one cell per draw, so each is looked at once however many draws there are;
 an empty cell takes over the draw of another cell, in an order fixed for all.
 Draws are grouped into bands.  Documents that agree in a band are candidates,
-and every link is verified on the whole shingle sets.
+and every link is verified on the whole shingle sets: the weighted or the plain Jaccard
+similarity has to be high enough.
 
 Documents of one band are not all paired: each is compared with up to 128 leaders
 of the band, which covers a band of up to 128 documents in full.  Larger bands get
@@ -41,7 +42,8 @@ from meterlink.session import run_dir
 
 WIDTH = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 18, 5
+#: Enough for pairs whose weighted similarity is about 0.7 while the plain one is 0.8.
+BANDS, ROWS = 24, 4
 #: Document frequencies are kept for 2 to this power buckets of shingles.
 BUCKET_BITS = 17
 #: Documents of a band that all others are compared with at a time.
@@ -69,8 +71,8 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(48 - BUCKET_BITS)).astype(np.int64)
 
 
-def rarity(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
-    """Inverse document frequency of each bucket of shingles, over all documents."""
+def rarity(spark: SparkSession, docs: DataFrame, width: int, folder: str) -> np.ndarray:
+    """Inverse document frequency of each bucket of shingles, over all distinct texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
@@ -82,8 +84,12 @@ def rarity(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     found = docs.select("text").mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    n = np.ones(1 << BUCKET_BITS)
+    n = np.zeros(1 << BUCKET_BITS)
     n[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
+    # Every row was counted: further copies of a text are taken off again.
+    copied = docs.groupBy(F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key")).agg((F.count("*") - 1).alias("times")).where("times > 0")
+    copied = _written(spark, copied, f"{folder}/copied")
+    n = np.maximum(n - _bucket_counts(_shingle_sets(spark, docs, copied, width, f"{folder}/copied-sets")), 1)
     return np.log1p(n.sum() / n)
 
 
@@ -132,12 +138,13 @@ class Leaders:
         self.idf = idf
         shingles, times = np.concatenate([x["s"] for x in sets]), np.concatenate([x["n"] for x in sets])
         owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        self.sizes = np.array([len(x) for x in sets])
         self.weights = np.bincount(owner, times * idf[_bucket(shingles)], len(sets))
         order = np.argsort(shingles, kind="stable")
         self.shingles, self.times, self.owner = shingles[order], times[order], owner[order]
 
     def similarity(self, one: np.ndarray) -> np.ndarray:
-        """Weighted Jaccard similarity of a set of (shingle, occurrences) to each leader's."""
+        """Jaccard similarity of a set of (shingle, occurrences) to each leader's: the higher of weighted and plain."""
         shingles, times = np.ascontiguousarray(one["s"]), np.ascontiguousarray(one["n"])
         weight = self.idf[_bucket(shingles)]
         start = np.searchsorted(self.shingles, shingles)
@@ -145,7 +152,8 @@ class Leaders:
         mine = np.repeat(np.arange(len(one)), found)
         theirs = np.arange(len(mine)) + np.repeat(start - np.cumsum(found) + found, found)
         both = np.bincount(self.owner[theirs], np.minimum(times[mine], self.times[theirs]) * weight[mine], len(self.weights))
-        return both / ((times * weight).sum() + self.weights - both)
+        common = np.bincount(self.owner[theirs], minlength=len(self.sizes))
+        return np.maximum(both / ((times * weight).sum() + self.weights - both), common / (len(one) + self.sizes - common))
 
 
 def _links(rows: Iterator[tuple], idf: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
@@ -185,8 +193,8 @@ def _bucket_counts(sets: DataFrame) -> np.ndarray:
     return n
 
 
-#: A set's weight from one of its shingles on, in the order of rarity, and in all.
-_MEASURES = ["rest", "whole"]
+#: A set's weight from one of its shingles on, in the order of rarity, and in all; the same for its size.
+_MEASURES = ["rest", "whole", "rest_size", "size"]
 
 
 def rarest(one: np.ndarray, idf: np.ndarray, common: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
@@ -197,13 +205,16 @@ def rarest(one: np.ndarray, idf: np.ndarray, common: np.ndarray, similarity: flo
     """
     one = one[np.lexsort((one["s"], common[_bucket(one["s"])]))]
     rest = np.cumsum((one["n"] * idf[_bucket(one["s"])])[::-1])[::-1]
-    keep = rest >= similarity * rest[:1] * (1 - 1e-9)
-    return one["s"][keep].astype(np.int64), rest[keep], np.repeat(rest[:1], keep.sum())
+    size = np.arange(len(one), 0, -1, dtype=np.float64)
+    keep = (rest >= similarity * rest[:1] * (1 - 1e-9)) | (size >= similarity * len(one) * (1 - 1e-9))
+    whole = [np.repeat(x[:1], keep.sum()) for x in (rest, size)]
+    return one["s"][keep].astype(np.int64), rest[keep], whole[0], size[keep], whole[1]
 
 
 def _may_be_alike(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
     """Whether sets whose first common shingle has these measures can be similar."""
-    return np.minimum(x[0], y[0]) >= similarity / (1 + similarity) * (x[1] + y[1]) * (1 - 1e-9)
+    least = similarity / (1 + similarity) * (1 - 1e-9)
+    return (np.minimum(x[0], y[0]) >= least * (x[1] + y[1])) | (np.minimum(x[2], y[2]) >= least * (x[3] + y[3]))
 
 
 def _remaining_links(spark: SparkSession, in_bands: DataFrame, sets: DataFrame, idf: Broadcast, similarity: float, folder: str) -> DataFrame:
@@ -239,7 +250,7 @@ def _remaining_links(spark: SparkSession, in_bands: DataFrame, sets: DataFrame,
             alike = pa.array([bool(Leaders([x], idf.value).similarity(y)[0] >= similarity) for x, y in zip(one, other, strict=True)], pa.bool_())
             yield batch.select([0, 1]).filter(alike)
 
-    rare = _written(spark, crowd.select("node", "class", "shingles").mapInArrow(marked, "node long, class long, shingle long, rest double, whole double"), f"{folder}/rare")
+    rare = _written(spark, crowd.select("node", "class", "shingles").mapInArrow(marked, "node long, class long, shingle long, rest double, whole double, rest_size double, size double"), f"{folder}/rare")
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     # Documents with one shingle are dealt over blocks; each two blocks meet in one task.
     last = F.floor((F.col("n") - 1) / PAIR_BLOCK)
@@ -278,7 +289,7 @@ def near_duplicates(
     id, or have none, are kept apart by their text.  An empty table gives no rows.
     """
     folder = run_dir(spark, "near-duplicates")
-    idf = spark.sparkContext.broadcast(rarity(docs, width))
+    idf = spark.sparkContext.broadcast(rarity(spark, docs, width, folder))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -302,7 +313,7 @@ def near_duplicates(
     # A node's class is itself until a link is found.
     in_bands = _written(spark, in_bands.join(shared, "key").withColumn("class", F.col("node")), f"{folder}/bands")
 
-    sets = _shingle_sets(spark, docs, texts, in_bands, width, f"{folder}/sets")
+    sets = _shingle_sets(spark, docs, texts.join(in_bands.select("node").distinct(), "node"), width, f"{folder}/sets")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns), strict=True) for b in small_batches(batches))
@@ -352,15 +363,14 @@ def near_duplicates(
     return all_rows.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "text_key", "class_key")
 
 
-def _shingle_sets(spark: SparkSession, docs: DataFrame, texts: DataFrame, in_bands: DataFrame, width: int, path: str) -> DataFrame:
-    """``node, shingles`` for the texts that share a band with another.
+def _shingle_sets(spark: SparkSession, docs: DataFrame, wanted: DataFrame, width: int, path: str) -> DataFrame:
+    """``wanted`` with ``shingles``, the set of the text that each ``text_key`` stands for.
 
     A bitmap of fixed size over the texts' hashes, sent to all tasks, lets
     nearly all other texts go before anything is shuffled; the join that
     follows is exact.
     """
     bits = 1 << 22
-    wanted = texts.join(in_bands.select("node").distinct(), "node")
     marks = np.zeros(bits, bool)
     slots = wanted.select(F.pmod(F.crc32("text_key"), F.lit(bits)).alias("slot")).distinct()
     marks[slots.toPandas()["slot"].to_numpy(np.int64)] = True
@@ -383,7 +393,7 @@ def _shingle_sets(spark: SparkSession, docs: DataFrame, texts: DataFrame, in_ban
 
     text = F.coalesce("text", F.lit(""))
     found = docs.select(F.unhex(F.md5(text)).alias("text_key"), text.alias("text")).mapInArrow(kept, "text_key binary, shingles binary")
-    return _written(spark, found.join(wanted, "text_key").dropDuplicates(["node"]).select("node", "shingles"), path)
+    return _written(spark, found.join(wanted, "text_key").dropDuplicates(["text_key"]).drop("text_key"), path)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, **options: float) -> DataFrame:

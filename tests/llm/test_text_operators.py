@@ -188,6 +188,16 @@ def test_near_duplicates_in_a_large_band_are_all_found(spark, monkeypatch):
     assert len(set(classes.values())) == 300
 
 
+def test_copies_of_a_text_do_not_raise_the_threshold(spark):
+    """Four changed words: a plain similarity of 0.81, however often the text is repeated."""
+    base = words(200, 9)
+    changed = [f"zz{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(base)]
+    texts = [" ".join(base)] * 300 + [" ".join(changed)] + [" ".join(words(200, 2000 + k)) for k in range(600)]
+    classes = {r.doc_id: bytes(r.class_key) for r in near_dedup.near_duplicates(spark, table(spark, texts)).collect()}
+    assert classes[0] == classes[300]
+    assert len(set(classes.values())) == 601
+
+
 def test_near_duplicates_of_odd_rows(spark, odd, empty):
     kept = [r.text for r in near_dedup.one_of_each(spark, odd).collect()]
     assert kept.count("same text") == 1
