@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlink.llm import bitpack, mixing, near_dedup, packing, pii, quality_fm, rule_ledger, sharding, toxicity
+from meterlink.llm import bitpack, mixing, near_dedup, packing, pii, quality_fm, rule_ledger, sharding, simhash, toxicity, vector_clusters, vector_codes
 from meterlink.llm.samples import held_out, learnable
 from meterlink.session import run_dir
 from meterlink.sources.tables import table
@@ -107,3 +107,34 @@ def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
 def surrogate_key() -> str:
     """The secret for surrogates: the environment variable SURROGATE_KEY, or a fixed word for trial runs."""
     return os.environ.get("SURROGATE_KEY", "trial")
+
+
+def vector_codes_and_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """The code of every vector, its squared error and that of its label; sums beyond 64 bits are null."""
+    found, books = vector_codes.compress_vectors(spark, table(spark, tables, "embeddings"))
+    rows = found.select(
+        "row.vec_id",
+        "row.label",
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        F.aggregate("distances", F.lit(0).cast("long"), lambda a, x: a + x).alias("error"),
+    )
+    totals = rows.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    rows = rows.join(totals, F.col("label").eqNullSafe(F.col("of")))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.books_checksum(books)).alias("codebooks_sha256"))
+
+
+def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document, and the lowest id among all documents linked with it."""
+    found = simhash.linked_documents(spark, table(spark, tables, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every vector with squared distances, also summed up; sums beyond 64 bits are null."""
+    found, centroids = vector_clusters.cluster_vectors(spark, table(spark, tables, "embeddings"))
+    rows = found.select("row.vec_id", "cluster", "distance")
+    sums = rows.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    whole = rows.agg(F.try_sum("distance")).first()[0]
+    named = spark.createDataFrame(list(enumerate(vector_clusters.centroid_checksums(centroids))), "cluster int, centroid_sha256 string")
+    rows = rows.join(sums, "cluster").join(named, "cluster")
+    return rows.select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(whole).cast("long").alias("inertia"), "centroid_sha256")
