@@ -3,7 +3,7 @@
 Vectors are packed into blocks, one integer matrix a row, and dealt out once.  What a
 search remembers about its vectors is a small table of the same blocks, written in each round:
 only that table moves to the vectors, never the vectors themselves.  Each task adds up its
-vectors by entry, so a round sends one row of sums per task.
+vectors by entry, so a round sends one row per task and entry.
 """
 
 from __future__ import annotations
@@ -100,13 +100,13 @@ def fit_entries(
                         yield pa.RecordBatch.from_pylist([{"block": block, "codes": codes.tolist(), "distances": distances.tolist()}], final)
                     else:
                         total += _totals(values, codes, number)
-                        yield pa.RecordBatch.from_pylist([{"block": block, "remembered": remembered, "totals": None}], between)
-            if not last:
-                yield pa.RecordBatch.from_pylist([{"block": None, "remembered": None, "totals": total.ravel().tolist()}], between)
+                        yield pa.RecordBatch.from_pylist([{"block": block, "remembered": remembered}], between)
+            if used := np.argwhere(total[:, :, -1] > 0).tolist():
+                yield pa.RecordBatch.from_pylist([{"part": p, "entry": e, "totals": total[p, e].tolist()} for p, e in used], between)
 
         return assigned
 
-    between = pa.schema([("block", pa.int64()), ("remembered", pa.binary()), ("totals", pa.list_(pa.int64()))])
+    between = pa.schema([("block", pa.int64()), ("remembered", pa.binary()), ("part", pa.int32()), ("entry", pa.int32()), ("totals", pa.list_(pa.int64()))])
     final = pa.schema([("block", pa.int64()), ("codes", pa.list_(pa.list_(pa.int32()))), ("distances", pa.list_(pa.list_(pa.int64())))])
     state, before = None, None
     for step in range(rounds + 1):
@@ -115,18 +115,14 @@ def fit_entries(
         if step == rounds:
             vectors.mapInArrow(assigner(entries, before, True), "block long, codes array<array<int>>, distances array<array<long>>").write.parquet(f"{folder}/assigned")
             break
-        vectors.mapInArrow(assigner(entries, before, False), "block long, remembered binary, totals array<long>").write.parquet(f"{folder}/round-{step}")
+        vectors.mapInArrow(assigner(entries, before, False), "block long, remembered binary, part int, entry int, totals array<long>").write.parquet(f"{folder}/round-{step}")
         found = spark.read.parquet(f"{folder}/round-{step}")
         state = found.where("block is not null").select("block", "remembered")
-        sums = found.where("block is null").select(F.posexplode("totals").alias("at", "n"))
-        sums = sums.groupBy("at").agg(F.sum(F.col("n").cast("decimal(38,0)")).alias("n")).collect()  # one row per component of an entry
-        total = np.zeros(parts * number * (width + 1), object)
-        for r in sums:
-            total[r["at"]] = int(r["n"])
-        total = total.reshape(parts, number, width + 1)
+        each = [F.sum(F.col("totals")[i].cast("decimal(38,0)")) for i in range(width + 1)]
+        sums = found.where("block is null").groupBy("part", "entry").agg(*each).collect()  # one row per entry
         before, entries = entries, entries.copy()
-        for p, e in np.argwhere(total[:, :, -1] > 0):
-            entries[p, e] = [s // total[p, e, -1] for s in total[p, e, :-1]]
+        for part, entry, *total, n in sums:
+            entries[part, entry] = [int(x) // int(n) for x in total]
     out = dealt.select("block", "rows").join(spark.read.parquet(f"{folder}/assigned"), "block")
     one = out.select(F.explode(F.arrays_zip("rows", "codes", "distances")).alias("one")).select("one.*")
     one.withColumnRenamed("rows", "row").write.parquet(f"{folder}/vectors")
