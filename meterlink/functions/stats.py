@@ -19,16 +19,21 @@ from meterlink.schema import FEATURES
 PIVOT_EPS = 1e-10
 
 
-def variance(column: str) -> Column:
+# Means of equal voltages differ by less than this, in volts, and only by rounding.
+STEADY = 1e-9
+
+
+def variance(column: str | Column, steady: float = 0.0) -> Column:
     """Population variance, exactly 0 for a constant column.
 
     Merging partial variances leaves rounding noise for values such as 230.1; equal
-    extremes are the exact sign of a constant.
+    extremes are the exact sign of a constant.  Values that are computed themselves count as
+    constant while they stay within ``steady``.
     """
-    return F.when(F.min(column) == F.max(column), F.lit(0.0)).otherwise(F.var_pop(column))
+    return F.when(F.max(column) - F.min(column) <= steady, F.lit(0.0)).otherwise(F.var_pop(column))
 
 
-def pearson_aggs(x: str, y: str, prefix: str = "") -> list[Column]:
+def pearson_aggs(x: str, y: str, prefix: str = "", steady: float = 0.0) -> list[Column]:
     """Aggregates needed for a Pearson correlation of ``x`` and ``y``.
 
     Rows where either value is null are skipped by the aggregates pairwise;
@@ -37,11 +42,17 @@ def pearson_aggs(x: str, y: str, prefix: str = "") -> list[Column]:
     return [
         F.count(F.lit(1)).alias(f"{prefix}n"),
         F.covar_pop(x, y).alias(f"{prefix}cov"),
-        variance(x).alias(f"{prefix}vx"),
-        variance(y).alias(f"{prefix}vy"),
+        variance(x, steady).alias(f"{prefix}vx"),
+        variance(y, steady).alias(f"{prefix}vy"),
     ]
 
 
+def correlation(x: Column, y: Column, steady: float = STEADY) -> Column:
+    """Pearson correlation, as one aggregate, over the rows where both values are numbers."""
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    return pearson(F.count(x), F.covar_pop(x, y), variance(x, steady), variance(y, steady))
+
+
 def pearson(n: Column, cov: Column, vx: Column, vy: Column) -> Column:
     """Pearson correlation from aggregated moments; null when undefined.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlink.functions.readings import is_number, utc_hour
-from meterlink.functions.stats import pearson, pearson_aggs, with_pearson
+from meterlink.functions.stats import pearson, pearson_aggs, variance, with_pearson
 from meterlink.operators.clean import clean_rows, latest_per_key, usable_rows
 from meterlink.operators.registry import meter_areas, node_slots
 from meterlink.schema import PHASES
@@ -85,16 +85,17 @@ def _sides(points: DataFrame, cols: tuple[str, ...] = ("u",)) -> tuple[DataFrame
     return x, y
 
 
-def shared_points(points: DataFrame, by_phase: bool = False) -> DataFrame:
+def shared_points(points: DataFrame, by_phase: bool = False, steady: float = 0.0) -> DataFrame:
     """Voltage moments of every meter pair over their shared points.
 
     Self-join on (area_id, l1, data_time) keeping node_x < node_y, then per
-    pair (and phase when ``by_phase``) the count, covariance and variances.
+    pair (and phase when ``by_phase``) the count, covariance and variances.  Voltages
+    within ``steady`` volts count as constant.
     """
     x, y = _sides(points)
     joined = x.join(y, list(POINT_KEY), "inner").where(F.col("node_x") < F.col("node_y"))
     keys = ["area_id", "node_x", "node_y"] + (["l1"] if by_phase else [])
-    return joined.groupBy(*keys).agg(*pearson_aggs("u_x", "u_y"))
+    return joined.groupBy(*keys).agg(*pearson_aggs("u_x", "u_y", steady=steady))
 
 
 def group_pairs(members: DataFrame, keys: tuple[str, ...] = ("area_id",), block: int = PAIR_BLOCK) -> DataFrame:
@@ -151,7 +152,7 @@ def corr_full(points: DataFrame, upper: DataFrame | None = None) -> DataFrame:
     )
     diag = (
         points.groupBy("area_id", "node")
-        .agg(F.count(F.lit(1)).alias("n"), F.var_pop("u").alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"), variance("u").alias("v"))
         .select(
             "area_id",
             F.col("node").alias("node_x"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlink.functions.readings import is_number, on_the_hour, utc_day, utc_hour, utc_hour_index
-from meterlink.operators.registry import meter_areas
+from meterlink.operators.registry import meter_areas, with_area
 
 
 def _num(col: str):
@@ -202,3 +202,20 @@ def reading_gaps(clean: DataFrame) -> DataFrame:
             F.coalesce("inner_gap", F.lit(0)), F.col("first_h") - lo, hi - F.col("last_h")
         ).cast("bigint").alias("longest_gap"),
     )
+
+
+def transformer_load(clean: DataFrame, meters: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per area with readings, the highest hourly load in kVA, when it was, and its share of the rating.
+
+    ``hours_over`` counts the hours above the rating.  Hours without currents are not estimated.
+    """
+    known = clean.where(is_number("ir") & is_number("ix"))
+    hourly = known.groupBy("node", "l1", utc_hour().alias("hour")).agg(*[F.avg(c).alias(c) for c in ("u", "ir", "ix")])
+    power = [F.sum(F.col("u") * F.col(c)) for c in ("ir", "ix")]
+    load = with_area(hourly, meters).groupBy("area_id", "hour").agg((F.hypot(*power) / 1000).alias("kva"))
+    rated = load.join(areas.select("area_id", "transformer_kva"), "area_id")
+    peak = F.max_by(F.struct("kva", "hour"), F.struct("kva", -F.unix_seconds("hour"))).alias("peak")
+    over = F.when(F.first("transformer_kva").isNotNull(), F.count_if(F.col("kva") > F.col("transformer_kva")))
+    found = rated.groupBy("area_id").agg(peak, over.alias("hours_over"), F.first("transformer_kva").alias("rating"))
+    share = F.when(F.col("rating") != 0, F.col("peak.kva") / F.col("rating"))
+    return found.select("area_id", F.col("peak.kva").alias("peak_kva"), F.col("peak.hour").alias("peak_hour"), share.alias("load_share"), "hours_over")

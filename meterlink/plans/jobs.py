@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlink.operators import clean as C
+from meterlink.operators import follow as FO
+from meterlink.operators import link_tree as LT
+from meterlink.operators import match as MA
 from meterlink.operators import merge as M
 from meterlink.operators import pairs as P
 from meterlink.operators import profile as PR
@@ -32,6 +35,8 @@ from meterlink.sources import csv_io, csv_lines
 from meterlink.sources import tables as T
 
 HEAD_END_NODE = 1000001
+#: Id of a synthesized parent when one pair is merged; ids from here on are never meters.
+FIRST_PARENT = 80
 VOLTAGE_THRESHOLD = 207.0
 
 
@@ -56,16 +61,21 @@ def _area_nodes(spark: SparkSession, base: str, plausible: bool = False) -> Data
 
 
 def default_pair(spark: SparkSession, base: str, area_id: int | None = None) -> tuple[int, int]:
-    """The two lowest meter ids of ``area_id``, or else of the lowest area id with
-    at least two meters having usable readings."""
+    """The most strongly correlated pair of ``area_id``, or else of the lowest area id that has one."""
+    points = _points(spark, base)
     nodes = _area_nodes(spark, base)
-    slots = G.node_slots(nodes if area_id is None else nodes.where(F.col("area_id") == area_id))
-    big = slots.groupBy("area_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
-    first = big.agg(F.min("area_id")).first()[0]
-    if first is None:
-        raise ValueError("no area has two meters with usable readings")
-    rows = slots.where((F.col("area_id") == first) & (F.col("slot") < 2)).orderBy("slot").collect()
-    return rows[0]["node"], rows[1]["node"]
+    if area_id is None:
+        # Nearly always the first area with two meters has a defined correlation, so only its readings are compared.
+        counts = nodes.groupBy("area_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
+        first = counts.agg(F.min("area_id")).first()[0]
+    else:
+        first = area_id
+    best = P.best_pair(P.corr_upper(points.where(F.col("area_id") == first))).first()
+    if best is None and area_id is None:
+        best = P.best_pair(P.corr_upper(points)).orderBy("area_id").first()
+    if best is None:
+        raise ValueError("no two meters of an area have a defined voltage correlation")
+    return best["node_x"], best["node_y"]
 
 
 def default_area(spark: SparkSession, base: str, min_meters: int = 3, plausible: bool = True) -> int:
@@ -321,7 +331,7 @@ def pair_with_params(spark: SparkSession, base: str, node_x: int | None = None,
 
 def parent_readings(
     spark: SparkSession, base: str, node_x: int | None = None, node_y: int | None = None,
-    parent_id: int = -1, level: int = 2,
+    parent_id: int = FIRST_PARENT, level: int = 2,
 ) -> DataFrame:
     x, y = _pair(spark, base, node_x, node_y)
     pwp = R.pair_with_params(_readings(spark, base), x, y)
@@ -330,15 +340,14 @@ def parent_readings(
 
 def replace_children(
     spark: SparkSession, base: str, area_id: int | None = None, node_x: int | None = None,
-    node_y: int | None = None, parent_id: int = -1, level: int = 2,
+    node_y: int | None = None, parent_id: int = FIRST_PARENT, level: int = 2,
 ) -> DataFrame:
     """One area's usable readings after merging a pair (default: that of
     :func:`default_pair`; the area is the first meter's)."""
     pts = _points(spark, base)
     node_x, node_y = _pair(spark, base, node_x, node_y, area_id)
     if area_id is None:
-        found = T.meters(spark, base).where(F.col("meter_id") == node_x).agg(F.min("area_id")).first()
-        area_id = found[0]
+        area_id = T.meters(spark, base).where(F.col("meter_id") == node_x).agg(F.min("area_id")).first()[0]
     area = pts.where(F.col("area_id") == area_id)
     rows = area.select(F.lit(1).alias("lv"), "node", "l1", "data_time", "u", "ir", "ix")
     pwp = R.pair_with_params(_readings(spark, base), node_x, node_y)
@@ -408,6 +417,45 @@ def corr_update(spark: SparkSession, base: str) -> DataFrame:
     return CL.Clustering(spark, state).edges_after(1)
 
 
+# -- checks of registry, wiring and exports -------------------------------------------
+
+def _hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly voltages, written once: the checks read them several times."""
+    path = f"{run_dir(spark, 'hourly_voltage')}/hours"
+    FO.hourly_voltage(_clean(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def area_assignment_check(spark: SparkSession, base: str) -> DataFrame:
+    """Meters registered in the wrong area or in none: the area whose voltage each one follows."""
+    return FO.area_assignment_check(_hourly(spark, base), T.meters(spark, base), T.areas(spark, base))
+
+
+def phase_label_check(spark: SparkSession, base: str) -> DataFrame:
+    """Swapped phase labels: the phase whose area voltage each reported phase follows."""
+    return FO.phase_label_check(_hourly(spark, base), T.meters(spark, base))
+
+
+def rewired_meters(spark: SparkSession, base: str) -> DataFrame:
+    """The day from which a meter's voltage follows its area in another way than before."""
+    return FO.rewired_meters(_hourly(spark, base), T.meters(spark, base))
+
+
+def strongest_link_tree(spark: SparkSession, base: str) -> DataFrame:
+    """Every area's wiring as the tree of its strongest voltage links."""
+    return LT.strongest_link_tree(G.with_area(_hourly(spark, base), T.meters(spark, base)))
+
+
+def export_reconciliation(spark: SparkSession, base: str, max_seconds: int = 5) -> DataFrame:
+    """Each exported reading beside the one feed reading taken within seconds of it."""
+    return MA.reconcile_exports(spark, _csv_ingest(spark, base)[0], _clean(spark, base), run_dir(spark, "reconciliation"), max_seconds)
+
+
+def transformer_load(spark: SparkSession, base: str) -> DataFrame:
+    """Per area the highest hourly load on its transformer, against the rating."""
+    return PR.transformer_load(_clean(spark, base), T.meters(spark, base), T.areas(spark, base))
+
+
 # -- clustering -----------------------------------------------------------------
 
 def _area_points(spark: SparkSession, base: str, area_id: int | None) -> DataFrame:

@@ -17,14 +17,15 @@ pts as (
     from cur c join meters m on c.node = m.meter_id
     where m.area_id is not null
 ),
-first_area as (
-    select min(area_id) as area_id from (
-        select area_id from pts group by area_id having count(distinct node) >= 2)
+shared as (
+    select x.area_id, x.node as node_x, y.node as node_y, count(*) as n,
+           case when max(x.u) > min(x.u) and max(y.u) > min(y.u) then covar_pop(x.u, y.u) / sqrt(var_pop(x.u) * var_pop(y.u)) end as corr
+    from pts x join pts y on x.area_id = y.area_id and x.l1 = y.l1 and x.data_time = y.data_time and x.node < y.node
+    group by all
 ),
 pair as (
-    select min(node) as node_x, max(node) as node_y from (
-        select node from pts where area_id = (select area_id from first_area)
-        group by node order by node limit 2)
+    select node_x, node_y from shared where n >= 2 and corr is not null
+    order by area_id, corr desc, node_x, node_y limit 1
 )
 select x.l1, x.data_time, x.u as u1, y.u as u2
 from cur x join cur y on x.l1 = y.l1 and x.data_time = y.data_time
