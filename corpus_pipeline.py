@@ -40,8 +40,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of smaller sources in part repeated."""
-    return mixing.mix_sources(spark, docs, with_text=True).select("row.*")
+    """All documents, those of smaller sources in part repeated, in the order of the mix."""
+    mixed = mixing.mix_sources(spark, docs, with_text=True)
+    return mixed.repartition("block").sortWithinPartitions("block", "place").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

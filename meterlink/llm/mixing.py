@@ -8,6 +8,10 @@ The mix is realised over whole documents.  The token budget is the least with wh
 that is repeated least is used once in full, so no document is lost.  Each source's documents
 are put in a keyed order, again for every repetition, and dealt into blocks that each take
 the source's share of the block's tokens; within a block, documents of all sources are permuted.
+
+A document's place in the keyed order is a hash, and its distance from the start follows from a table of the tokens
+in 1,024 equal ranges of hashes.  It is exact to a document or a thousandth of the source, whatever the source's
+size, and no source's documents ever have to come together.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ from meterlink.session import run_dir
 #: A source is repeated at most so often.
 MAX_REPEATS = 1.5
 BLOCK_TOKENS = 1_000_000
-#: A source's keyed order is cut into 2 to this power parts; each is summed up apart.
-_PART_BITS = 10
+#: The keyed order is cut into 2 to this power ranges.
+_RANGE_BITS = 10
 
 
 def weights(tokens: dict[str, int], exponent: float) -> dict[str, float]:
@@ -73,19 +77,21 @@ def mix_sources(
     target_entropy: float | None = None,
     block_tokens: int = BLOCK_TOKENS,
     with_text: bool = False,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """``row, source, tokens, copy, block, place`` for each use of a document.
 
     ``row`` is the document with all its columns, the text only if asked for; ``copy`` counts its uses from 0,
     ``block`` orders the blocks and ``place`` the documents within one.  A null source is a source of its
     own.  Every row is used at least once, repeated rows each.  An empty table gives no rows.
+    ``tokens`` counts a document's tokens, as :func:`token_count` does by default.
     """
     path = run_dir(spark, "mixing")
     kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text" or with_text])
     found = docs.select(
         kept.alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"),
-        token_count(F.col("text")).alias("tokens"),
+        (token_count(F.col("text")) if tokens is None else tokens).alias("tokens"),
         F.xxhash64(F.lit(key), "doc_id", F.xxhash64("text"), F.monotonically_increasing_id()).alias("order"),
     )
     # Written, so that a row keeps its place in the order whatever is computed again.
@@ -94,21 +100,22 @@ def mix_sources(
 
     # One row per source.
     totals = found.groupBy("source").agg(F.sum("tokens").alias("total"))
-    tokens = {r["source"]: r["total"] for r in totals.collect()}
-    exponent = find_exponent(tokens, max_repeats, target_entropy)
-    top = max(tokens.values(), default=1)
-    scale = sum((n / top) ** exponent for n in tokens.values()) or 1.0
+    known = {r["source"]: r["total"] for r in totals.collect()}
+    exponent = find_exponent(known, max_repeats, target_entropy)
+    top = max(known.values(), default=1)
+    scale = sum((n / top) ** exponent for n in known.values()) or 1.0
     raw = F.pow(F.col("total") / F.lit(top), F.lit(exponent))
     plan = totals.select("source", "total", (raw * top).alias("budget"), (raw / scale * block_tokens).alias("per_block"))
 
-    # Running tokens in the keyed order: within a part of the order, then plus the parts before.
-    part = F.shiftright("order", 64 - _PART_BITS).alias("part")
+    # Tokens before each range of the keyed order.  Written, so that Spark knows how small the table is.
+    width = 1 << (64 - _RANGE_BITS)
+    part = F.shiftright("order", 64 - _RANGE_BITS).alias("part")
     parts = found.groupBy("source", part).agg(F.sum("tokens").alias("n"))
     parts = parts.withColumn("earlier", F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n"))
-    parts = parts.join(plan, "source").drop("n")
-    running = Window.partitionBy("source", "part").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    rows = found.select("*", part).withColumn("before", F.coalesce(F.sum("tokens").over(running), F.lit(0)))
-    rows = rows.join(parts, ["source", "part"]).withColumn("at", F.col("earlier") + F.col("before"))
+    parts.join(plan, "source").write.parquet(f"{path}-ranges")
+    rows = found.select("*", part).join(spark.read.parquet(f"{path}-ranges"), ["source", "part"])
+    within = (F.col("order") - F.col("part") * F.lit(width)) / width
+    rows = rows.withColumn("at", F.col("earlier") + F.floor(within * F.col("n")))
     copies = F.greatest(F.ceil((F.col("budget") - F.col("at")) / F.col("total")).cast("int"), F.lit(1))
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     block = F.floor((F.col("at") + F.col("copy") * F.col("total")) / F.col("per_block")).cast("long")

@@ -11,6 +11,7 @@ piece then looks up its place by its length and its rank among pieces of that le
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -109,6 +110,9 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
+    Pieces of one length keep the order of ``docs`` within its partitions, so neighbouring sequences are filled from
+    neighbouring documents.
+
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length``, ``ids_crc32`` (of its ids as little-endian unsigned 32-bit integers),
     ``sequence_id``, ``offset`` and, if asked for, ``ids``, little-endian unsigned integers of 16 bits
@@ -147,8 +151,13 @@ def pack_documents(
         + [("part", pa.int32()), ("rank", pa.int64()), ("ids", pa.binary())]
     )
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long, ids binary"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, columns).write.option("compression", "zstd").parquet(f"{folder}/pieces")
-    pieces = spark.read.parquet(f"{folder}/pieces")
+    cut_docs = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, columns)
+    # A task's pieces stay together in one bucket: looking up where its ranks start moves no ids.
+    name = f"pieces_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cut_docs.write.bucketBy(buckets, "part").option("path", f"{folder}/pieces").option("compression", "zstd").saveAsTable(name)
+    pieces = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files stay: the catalog entry served to write them in buckets
 
     # Ranks within a part become ranks over all parts; there is one row per part and length.
     parts = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
@@ -157,17 +166,30 @@ def pack_documents(
     plan = best_fit_plan({r["length"]: r["n"] for r in totals}, capacity)
     keys = (plan["length"] << 44) + plan["first"]
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+    def placed(length: pd.Series, rank: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """The run of the plan that each piece falls into, and the piece's number in it."""
         length, rank = length.to_numpy(), rank.to_numpy()
         at = plan[np.searchsorted(keys, (length << 44) + rank, side="right") - 1]
-        rank = rank - at["first"]
-        return pd.DataFrame({"sequence_id": at["sequence"] + rank // at["each"], "offset": at["offset"] + rank % at["each"] * length})
-
-    out = pieces.join(parts.select("part", "length", "before"), ["part", "length"])
-    out = out.withColumn("place", place("length", F.col("rank") + F.col("before")))
-    wanted = ["doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset", *["ids"] * with_ids]
-    return out.select(*wanted)
+        return at, rank - at["first"]
+
+    # Two functions of the rank, so that Spark computes it once and sends nothing else to Python.
+    @F.pandas_udf("long")
+    def sequence(length: pd.Series, rank: pd.Series) -> pd.Series:
+        at, number = placed(length, rank)
+        return pd.Series(at["sequence"] + number // at["each"])
+
+    @F.pandas_udf("long")
+    def offset(length: pd.Series, rank: pd.Series) -> pd.Series:
+        at, number = placed(length, rank)
+        return pd.Series(at["offset"] + number % at["each"] * length.to_numpy())
+
+    # One row per part: the ranks before it, by length.
+    found = parts.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(capacity)), lambda n: F.coalesce(F.try_element_at("before", n.cast("long")), F.lit(0)))
+    starts = found.select("part", every.alias("before"))
+    out = pieces.join(starts.hint("shuffle_hash"), "part").withColumn("rank", F.col("rank") + F.get("before", F.col("length").cast("int")))
+    wanted = ["doc_id", "piece", "start", "length", "ids_crc32", sequence("length", "rank").alias("sequence_id"), offset("length", "rank").alias("offset")]
+    return out.select(*wanted, *["ids"] * with_ids)
 
 
 def sequences(placed: DataFrame) -> DataFrame:

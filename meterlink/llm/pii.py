@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from meterlink.session import run_dir
 
-_TITLE = "(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Sr|Sra|Dr|г-н|г-жа)"
-#: Letters and digits.
-_W = r"A-Za-z0-9À-￿"
+_TITLE = "(?:Mr|MR|Mrs|MRS|Ms|MS|Miss|MISS|Herr|HERR|Frau|FRAU|Monsieur|Madame|Señor|Señora|Sr|Sra|Dr|DR|Prof|PROF|г-н|г-жа)"
+#: Letters and digits, but no typographic punctuation or symbols.
+_W = r"A-Za-z0-9À-\u1FFF\u2C00-\u2DFF\u3041-\uD7FF\uF900-\uFDFF\uFF10-\uFFDC"
 #: Numbers and network addresses, in order of precedence.
 _NUMBERS = [
     r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?[\w])",  # network address
@@ -32,10 +32,13 @@ _NUMBERS = [
     r"\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
 ]
 _CODES = [
+    r"(?=[0-9a-fA-F]{1,4}:)(?=[a-fA-F:]*\d)(?:(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6}|(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4})(?![\w:])",  # network address, version 6
     r"AKIA[A-Z0-9]{16}(?!\w)",  # access key
     r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",  # bank account
 ]
-_NAME = _TITLE + r"\.? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?: \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?)?"
+#: One word of a name, such as Gray, McDonald, O'Brien, Hill-Lake or SMITH, or initials.
+_NAME_WORD = r"(?:\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’]\p{Lu}\p{L}+|-\p{Lu}\p{L}+)*|(?:\p{Lu}\.)+)"
+_NAME = rf"{_TITLE}\.? {_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
 _EMAIL = rf"[{_W}._%+-]++@[{_W}-]+(?:\.[{_W}-]+)*\.\p{{L}}{{2,}}"
 _SECRET_WORD = r"(?i:token|secret|password|passwd|key)[\"']?\s{0,2}[=:]\s{0,2}"
 _SECRET = rf"(?<=[\"'])(?<={_SECRET_WORD}[\"'])[^\"'\s]{{8,}}(?=[\"'])"
@@ -47,8 +50,8 @@ _BARE_SECRET = (
 )
 #: Everything that is replaced.  Each kind is tried only where a word starts, and only after its first character.
 PATTERN = (
-    rf"(?<![{_W}])(?:(?=[+(\d])(?<![.+])(?:{'|'.join(_NUMBERS)})|(?=[A-Z])(?:{'|'.join(_CODES)})"
-    rf"|(?=[MHFSDг]){_NAME}|(?<![._%+-]){_EMAIL})|{_SECRET}|{_BARE_SECRET}"
+    rf"(?<![{_W}])(?:(?=[+(\d])(?<!\d\.)(?<!\+)(?:{'|'.join(_NUMBERS)})|(?=[A-Z0-9a-f])(?:{'|'.join(_CODES)})"
+    rf"|(?=[MHFSDPг]){_NAME}|(?<![._%+-]){_EMAIL})|{_SECRET}|{_BARE_SECRET}"
 )
 
 #: Invented names by role, gender and script.
@@ -61,18 +64,36 @@ NAMES: dict[str, str] = {
     "surname f cyrillic": "Белова Волкова Громова Дымова Ершова Жукова Зимина Козлова Лосева Морозова Орлова Попова Рогова Седова Титова",
     "surname m cyrillic": "Белов Волков Громов Дымов Ершов Жуков Зимин Козлов Лосев Морозов Орлов Попов Рогов Седов Титов",
 }
-_FEMALE = "^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Sra|г-жа)"
+_FEMALE = "^(?:Mrs|MRS|Ms|MS|Miss|MISS|Frau|FRAU|Madame|Señora|Sra|г-жа)"
+_NEUTRAL = "^(?:Dr|DR|Prof|PROF)"
+#: How names without a gendered title mostly end if they are a woman's.
+_FEMALE_END = "[aаяAАЯ]$"
+
+
+def _name_words(mention: Column) -> Column:
+    return F.split(F.regexp_replace(mention, f"^{_TITLE}\\.? ", ""), " ")
+
+
+def _one_gender(parts: DataFrame) -> DataFrame:
+    """The parts with one gender for each given name: the one that most of its titles have, so a person keeps one name."""
+    given = parts.where("kind like 'given%'")
+    counts = given.groupBy("identity").agg(F.count_if(F.col("kind").startswith("given f")).alias("f"), F.count_if(F.col("kind").startswith("given m")).alias("m"))
+    female = (F.col("f") > F.col("m")) | ((F.col("f") == F.col("m")) & F.col("identity").rlike(_FEMALE_END))
+    found = counts.select("identity", F.when(female, "given f").otherwise("given m").alias("as"))
+    kind = F.when(F.col("kind").startswith("given"), F.concat("as", F.expr("substring(kind, 8)"))).otherwise(F.col("kind"))
+    return parts.join(found, "identity", "left").withColumn("kind", kind).drop("as")
 
 
 def _parts(found: Column) -> Column:
     """What a mention names: an array of (kind, identity), one for each word of a name."""
     one = lambda kind, identity: F.array(F.struct(F.lit(kind).alias("kind"), identity.alias("identity")))
     script = F.when(found.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(found.rlike(_FEMALE), "f").otherwise("m")
-    words = F.split(F.regexp_replace(found, f"^{_TITLE}\\.? ", ""), " ")
-    surname = F.when(script == "latin", F.lit("surname latin")).otherwise(F.concat(F.lit("surname "), gender, F.lit(" cyrillic")))
-    given = F.concat(F.lit("given "), gender, F.lit(" "), script)
-    name = F.transform(words, lambda w, i: F.struct(F.when(i + 1 == F.size(words), surname).otherwise(given).alias("kind"), w.alias("identity")))
+    gender = F.when(found.rlike(_FEMALE), "f").when(~found.rlike(_NEUTRAL), "m")
+    by_end = F.when(found.rlike(_FEMALE_END), "f").otherwise("m")
+    words = _name_words(found)
+    surname = F.when(script == "latin", F.lit("surname latin")).otherwise(F.concat(F.lit("surname "), F.coalesce(gender, by_end), F.lit(" cyrillic")))
+    given = F.concat(F.lit("given "), F.coalesce(gender, F.lit("?")), F.lit(" "), script)
+    name = F.transform(words, lambda w, i: F.struct(F.when(i + 1 == F.size(words), surname).otherwise(given).alias("kind"), F.lower(w).alias("identity")))
     return (
         F.when(found.contains("@"), one("email", F.lower(found)))
         .when(found.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), one("address", found))
@@ -95,7 +116,7 @@ def _surrogate(key: str, kind: Column, identity: Column, attempt: Column) -> Col
     random = F.concat(F.sha2(seed, 512), F.sha2(F.concat(seed, F.lit("+")), 512))
     number = lambda i: F.conv(F.substring(random, i * 3 % 253 + 1, F.lit(3)), 16, 10).cast("int")
     pick = lambda chars, i: F.substring(F.lit(chars), number(i) % len(chars) + 1, F.lit(1))
-    is_hex = identity.rlike("^[0-9a-f]+$")
+    is_hex = identity.rlike("^[0-9a-f:]+$")
 
     def invented(c: Column, i: Column) -> Column:
         return (
@@ -139,16 +160,22 @@ def assign_surrogates(spark: SparkSession, identities: DataFrame, key: str, fold
         drawn = now.select("kind", "identity", "attempt", _surrogate(key, F.col("kind"), F.col("identity"), F.col("attempt")).alias("surrogate"))
         drawn.write.parquet(f"{folder}/drawn-{step}")
         drawn = spark.read.parquet(f"{folder}/drawn-{step}")
-        claims = drawn.select("surrogate", F.struct(F.lit(1).alias("drawn"), "kind", "identity").alias("by"))
-        real = drawn.select(F.col("identity").alias("surrogate"), F.struct(F.lit(0).alias("drawn"), "kind", "identity").alias("by"))
+        claims = drawn.select(F.lower("surrogate").alias("surrogate"), F.struct(F.lit(1).alias("drawn"), "kind", "identity").alias("by"))
+        real = drawn.select(F.lower("identity").alias("surrogate"), F.struct(F.lit(0).alias("drawn"), "kind", "identity").alias("by"))
         disputed = claims.unionAll(real).groupBy("surrogate").agg(F.min("by").alias("by"), F.count("*").alias("n")).where("n > 1")
-        lost = drawn.join(disputed, "surrogate").where("by.drawn = 0 or by.kind <> kind or by.identity <> identity").select("kind", "identity", F.lit(1).alias("lost"))
+        lost = drawn.withColumn("surrogate", F.lower("surrogate")).join(disputed, "surrogate").where("by.drawn = 0 or by.kind <> kind or by.identity <> identity").select("kind", "identity", F.lit(1).alias("lost"))
         if lost.isEmpty():
             return drawn.select("kind", "identity", "surrogate")
         now = drawn.join(lost, ["kind", "identity"], "left").select("kind", "identity", (F.col("attempt") + F.coalesce("lost", F.lit(0))).alias("attempt"))
     raise AssertionError("unreachable")
 
 
+def _in_its_form(word: Column, name: Column) -> Column:
+    """The name as initials or in capitals if the word is."""
+    initial = F.concat(F.substring(name, 1, 1), F.lit("."))
+    return F.when(word.endswith("."), initial).when(word == F.upper(word), F.upper(name)).otherwise(name)
+
+
 def _rendered(mention: Column, names: Column) -> Column:
     """The mention with its identities replaced, in the mention's own format."""
     whole = names[0]
@@ -156,18 +183,20 @@ def _rendered(mention: Column, names: Column) -> Column:
     digits = F.array_join(
         F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(whole, so_far(i), F.lit(1))).otherwise(c)), ""
     )
-    title = F.regexp_extract(mention, f"^{_TITLE}\\.? ", 0)
+    title = F.regexp_extract(mention, f"^{_TITLE}\\.? (?=\\p{{Lu}})", 0)
+    names = F.when(title == "", names).otherwise(F.zip_with(_name_words(mention), names, _in_its_form))
     return F.when(mention.rlike(r"^[\d +().-]+$") & ~mention.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), digits).otherwise(F.concat(F.when(title != "", title).otherwise(""), F.array_join(names, " ")))
 
 
-#: A word, with a second surname or given name after a hyphen, or what is between words.
-_WORD = r"\p{L}+(?:-\p{Lu}\p{Ll}+)?|\P{L}+"
+#: A word as in names, any other word, or what is between words.
+_WORD = r"\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’]\p{Lu}\p{L}+|-\p{Lu}\p{L}+)*|\p{L}+|\P{L}+"
 
 
 def _without_titles(text: Column, names: Column) -> Column:
-    """The text with each word that is one of the names replaced."""
+    """The text with each capitalised word that is one of the names replaced."""
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    return F.when(names.isNull(), text).otherwise(F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at(names, w), w)), ""))
+    name = lambda w: F.when(w.rlike(r"^\p{Lu}"), _in_its_form(w, F.try_element_at(names, F.lower(w))))
+    return F.when(names.isNull(), text).otherwise(F.array_join(F.transform(words, lambda w: F.coalesce(name(w), w)), ""))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
@@ -177,12 +206,15 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     Null and empty texts stay as they are.  Texts are never shuffled unless they hold personal data.
     """
     folder = run_dir(spark, "surrogates")
-    pattern = F.lit(PATTERN)
-    found = docs.select(F.md5("text").alias("text_key"), F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("at", "mention"))
-    found.write.parquet(f"{folder}/mentions")
+    # Each text is searched once; from here on, those without personal data are only copied.
+    mentions = F.coalesce(F.regexp_extract_all("text", F.lit(PATTERN), 0), F.array().cast("array<string>"))
+    docs.select(F.struct("*").alias("row"), mentions.alias("mentions")).write.parquet(f"{folder}/documents")
+    rows = spark.read.parquet(f"{folder}/documents")
+    holding = rows.where(F.size("mentions") > 0)
+    holding.select(F.md5("row.text").alias("text_key"), F.posexplode("mentions").alias("at", "mention")).write.parquet(f"{folder}/mentions")
     found = spark.read.parquet(f"{folder}/mentions")
     mentions = found.select("mention").distinct()
-    parts = mentions.select("mention", F.posexplode(_parts(F.col("mention"))).alias("i", "part")).select("mention", "i", "part.*")
+    parts = _one_gender(mentions.select("mention", F.posexplode(_parts(F.col("mention"))).alias("i", "part")).select("mention", "i", "part.*"))
     surrogates = assign_surrogates(spark, parts.select("kind", "identity").distinct(), key, folder)
     parts = parts.join(surrogates, ["kind", "identity"])
     rendered = parts.groupBy("mention").agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("s"))
@@ -196,10 +228,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     names = names.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("identity", "best.surrogate"))).alias("names"))
     texts = texts.join(names, "text_key", "left")
 
-    rows = docs.select(F.struct("*").alias("row"))
     text = F.col("row.text")
-    has = F.coalesce(F.regexp_like(text, pattern), F.lit(False))
     between = F.split(text, PATTERN, -1)
     joined = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(_without_titles(F.coalesce(a, F.lit("")), F.col("names")), F.coalesce(b, F.lit("")))), "")
-    changed = rows.where(has).withColumn("text_key", F.md5(text)).join(texts, "text_key").select(F.col("row").withField("text", joined).alias("row"))
-    return rows.where(~has).unionAll(changed).select("row.*")
+    changed = holding.withColumn("text_key", F.md5(text)).join(texts, "text_key").select(F.col("row").withField("text", joined).alias("row"))
+    return rows.where(F.size("mentions") == 0).select("row").unionAll(changed).select("row.*")

@@ -297,6 +297,41 @@ def test_names_without_title_follow_those_with_one(spark):
     assert got[1].startswith("Gray and John stay")
 
 
+def test_names_in_other_forms_are_found_whole(spark):
+    """All names are made up for the test."""
+    names = ["Mr McDonald", "Mrs Anna Maria Gray", "Mr J. Smith", "MR SMITH", "Mr O'Brien", "Mr O’Brien", "Prof. Gray", "Dr. J.R. Hill-Gray"]
+    texts = [f"Yesterday {n} called, as ever." for n in names]
+    got = {r.doc_id: r.text for r in pii.replace_personal_data(spark, table(spark, texts), "secret").collect()}
+    for i, n in enumerate(names):
+        title, *old = n.split()
+        new = re.fullmatch(rf"Yesterday {re.escape(title)} (.*) called, as ever\.", got[i])[1].split()
+        assert len(new) == len(old) and not {w.strip(".").lower() for w in new} & {w.lower() for w in old}, (n, got[i])
+        assert [w.endswith(".") for w in new] == [w.endswith(".") for w in old]
+    assert re.search(r"Mr \S+ (\S+)", got[2])[1].upper() == re.search(r"MR (\S+)", got[3])[1]
+
+
+def test_one_person_keeps_one_name_whatever_the_title(spark):
+    """All names are made up for the test."""
+    text = "Dr Anna Gray met Mrs Anna Gray. ANNA GRAY left; Prof Anna Gray stayed."
+    got = pii.replace_personal_data(spark, table(spark, [text]), "secret").first().text
+    given, surname = re.match(r"Dr (\S+) (\S+) met", got).groups()
+    assert given in pii.NAMES["given f latin"]
+    assert got == text.replace("Anna", given).replace("Gray", surname).replace("ANNA", given.upper()).replace("GRAY", surname.upper())
+
+
+def test_typographic_marks_do_not_hide_or_split_what_they_enclose(spark):
+    """All numbers and addresses are made up for the test."""
+    frames = ["“{}”", "—{}", "„{}“", "«{}»", "Tel.{}", "Tel.: {}"]
+    docs = table(spark, [f.format("555-123-4567") for f in frames] + ["“bob.gray@corp.org” and bob.gray@corp.org", "at fe80::1ff:fe23:4567:890a now", "std::max(a, b) at 10:30:45"])
+    got = {r.doc_id: r.text for r in pii.replace_personal_data(spark, docs, "secret").collect()}
+    number = got[0].strip("“”")
+    assert number != "555-123-4567" and [got[i] for i in range(len(frames))] == [f.format(number) for f in frames]
+    one, other = got[6].split(" and ")
+    assert one.strip("“”") == other != "bob.gray@corp.org"
+    assert re.fullmatch(r"at [0-9a-f]{4}::[0-9a-f]{3}:[0-9a-f]{4}:\d{4}:[0-9a-f]{4} now", got[7]) and "fe80" not in got[7]
+    assert got[8] == "std::max(a, b) at 10:30:45"
+
+
 # -- shards, rules, mixing ------------------------------------------------------------------
 
 def test_shards_follow_weights_and_only_changed_subtrees_move(spark, odd):
