@@ -83,20 +83,18 @@ def mix_sources(
 
     ``row`` is the document with all its columns, the text only if asked for; ``copy`` counts its uses from 0,
     ``block`` orders the blocks and ``place`` the documents within one.  A null source is a source of its
-    own.  Every row is used at least once, repeated rows each.  An empty table gives no rows.
+    own.  Every row is used at least once, repeated rows each; rows that repeat both id and text share a place in the
+    order.  An empty table gives no rows.
     ``tokens`` counts a document's tokens, as :func:`token_count` does by default.
     """
-    path = run_dir(spark, "mixing")
     kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text" or with_text])
+    # All of this follows from the row alone, so it can be computed again at any time.
     found = docs.select(
         kept.alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"),
         (token_count(F.col("text")) if tokens is None else tokens).alias("tokens"),
-        F.xxhash64(F.lit(key), "doc_id", F.xxhash64("text"), F.monotonically_increasing_id()).alias("order"),
+        F.xxhash64(F.lit(key), "doc_id", F.xxhash64("text")).alias("order"),
     )
-    # Written, so that a row keeps its place in the order whatever is computed again.
-    found.write.parquet(path)
-    found = spark.read.parquet(path)
 
     # One row per source.
     totals = found.groupBy("source").agg(F.sum("tokens").alias("total"))
@@ -112,8 +110,9 @@ def mix_sources(
     part = F.shiftright("order", 64 - _RANGE_BITS).alias("part")
     parts = found.groupBy("source", part).agg(F.sum("tokens").alias("n"))
     parts = parts.withColumn("earlier", F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n"))
-    parts.join(plan, "source").write.parquet(f"{path}-ranges")
-    rows = found.select("*", part).join(spark.read.parquet(f"{path}-ranges"), ["source", "part"])
+    path = run_dir(spark, "mixing")
+    parts.join(plan, "source").write.parquet(path)
+    rows = found.select("*", part).join(spark.read.parquet(path), ["source", "part"])
     within = (F.col("order") - F.col("part") * F.lit(width)) / width
     rows = rows.withColumn("at", F.col("earlier") + F.floor(within * F.col("n")))
     copies = F.greatest(F.ceil((F.col("budget") - F.col("at")) / F.col("total")).cast("int"), F.lit(1))
