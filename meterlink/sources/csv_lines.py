@@ -31,13 +31,8 @@ LINES = StructType(
 
 BOM = "﻿"
 
-# Accepted spellings of DATA_TIME, as regular expressions with the groups
-# year, month, day, hour, minute and (optional) second.
-TIME_PATTERNS = (
-    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$",
-    r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})$",
-)
+# Accepted spellings of DATA_TIME; seconds only with dashes.
+TIME = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}|\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2})$"
 
 INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -55,25 +50,12 @@ def _is_header(text: Column) -> Column:
     return F.array_sort(names) == F.array_sort(F.array(*[F.lit(n) for n in READINGS_CSV_HEADER]))
 
 
-def _parse_time(text: Column) -> Column:
-    """DATA_TIME in one of the accepted spellings as a UTC timestamp, else null."""
-    t = F.trim(text)
-    parsed = F.lit(None).cast("timestamp")
-    for pattern in reversed(TIME_PATTERNS):
-        groups = [F.regexp_extract(t, pattern, i).try_cast("int") for i in range(1, 6)]
-        has_sec = pattern.count("(") == 6
-        sec = F.regexp_extract(t, pattern, 6).try_cast("int") if has_sec else F.lit(0)
-        ok = (
-            t.rlike(pattern)
-            & (groups[3] <= 23)
-            & (groups[4] <= 59)
-            & (sec <= 59)
-        )
-        ts = F.try_make_timestamp(
-            groups[0], groups[1], groups[2], groups[3], groups[4], sec.cast("decimal(16,6)"), F.lit("UTC")
-        )
-        parsed = F.when(ok & ts.isNotNull(), ts).otherwise(parsed)
-    return parsed
+def _time(parts: Column) -> Column:
+    """The UTC timestamp of year, month, day, hour, minute and perhaps second, null if there is none."""
+    year, month, day, hour, minute = (F.get(parts, F.lit(i)) for i in range(5))
+    second = F.coalesce(F.get(parts, F.lit(5)), F.lit(0))
+    found = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when((hour <= 23) & (minute <= 59) & (second <= 59), found)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -104,7 +86,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         pos = F.nullif(F.array_position(F.col("_hdr"), F.lit(name)).cast("int"), F.lit(0))
         return F.trim(F.try_element_at(F.col("_f"), pos))
 
-    lv, node, l1, dt, u, ir, ix = (field(n_) for n_ in READINGS_CSV_HEADER)
+    # Columns of their own, so that each field is cut out once however often it is looked at.
+    data = data.select("*", count_ok.alias("_count_ok"), *[field(n_).alias(f"_{n_}") for n_ in READINGS_CSV_HEADER])
+    lv, node, l1, dt, u, ir, ix = (F.col(f"_{n_}") for n_ in READINGS_CSV_HEADER)
+    parts = F.when(dt.rlike(TIME), F.transform(F.split(dt, "[-/ T:]"), lambda x: x.cast("int")))
+    data = data.withColumn("_parts", parts).withColumn("_time", _time(F.col("_parts")))
     u_null = (u == "") | (u == "NaN")
     numbers_ok = (
         lv.rlike(INTEGER)
@@ -116,11 +102,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         & (u.rlike(DECIMAL) | u_null)
     )
     phase_ok = phase(l1).isin(*PHASES)
-    time = _parse_time(dt)
+    time = F.col("_time")
     has_header = F.size(F.array_except(F.array(*[F.lit(n_) for n_ in READINGS_CSV_HEADER]), "_hdr")) == 0
     reason = (
         F.when(~has_header, "no_header")
-        .when(~count_ok, "field_count")
+        .when(~F.col("_count_ok"), "field_count")
         .when(~F.coalesce(numbers_ok, F.lit(False)), "bad_number")
         .when(~F.coalesce(phase_ok, F.lit(False)), "bad_phase")
         .when(time.isNull(), "bad_time")
