@@ -85,17 +85,18 @@ def _sides(points: DataFrame, cols: tuple[str, ...] = ("u",)) -> tuple[DataFrame
     return x, y
 
 
-def shared_points(points: DataFrame, by_phase: bool = False, steady: float = 0.0) -> DataFrame:
+def shared_points(points: DataFrame, by_phase: bool = False, steady: float = 0.0, means: bool = False) -> DataFrame:
     """Voltage moments of every meter pair over their shared points.
 
     Self-join on (area_id, l1, data_time) keeping node_x < node_y, then per
     pair (and phase when ``by_phase``) the count, covariance and variances.  Voltages
-    within ``steady`` volts count as constant.
+    within ``steady`` volts count as constant.  With ``means``, also ``mean_x`` and ``mean_y``.
     """
     x, y = _sides(points)
     joined = x.join(y, list(POINT_KEY), "inner").where(F.col("node_x") < F.col("node_y"))
     keys = ["area_id", "node_x", "node_y"] + (["l1"] if by_phase else [])
-    return joined.groupBy(*keys).agg(*pearson_aggs("u_x", "u_y", steady=steady))
+    more = [F.avg("u_x").alias("mean_x"), F.avg("u_y").alias("mean_y")] if means else []
+    return joined.groupBy(*keys).agg(*pearson_aggs("u_x", "u_y", steady=steady), *more)
 
 
 def group_pairs(members: DataFrame, keys: tuple[str, ...] = ("area_id",), block: int = PAIR_BLOCK) -> DataFrame:

@@ -18,8 +18,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlink.functions.readings import utc_hour_index
 from meterlink.operators import clean as C
+from meterlink.operators import dips as D
 from meterlink.operators import follow as FO
+from meterlink.operators import gap_fill as GF
+from meterlink.operators import line_fits as LF
 from meterlink.operators import link_tree as LT
 from meterlink.operators import match as MA
 from meterlink.operators import merge as M
@@ -456,6 +460,53 @@ def transformer_load(spark: SparkSession, base: str) -> DataFrame:
     return PR.transformer_load(_clean(spark, base), T.meters(spark, base), T.areas(spark, base))
 
 
+def shared_voltage_dips(spark: SparkSession, base: str, level: float = 0.985) -> DataFrame:
+    """Voltage dips below ``level`` times the usual voltage that several meters of an area had together."""
+    return D.shared_dips(G.with_area(_clean(spark, base), T.meters(spark, base)), level)
+
+
+def fill_reading_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Every missing hour of a meter's voltage, estimated from the neighbour that it follows best.
+
+    The completed hourly series is written beside the estimates, with estimated hours marked."""
+    out = run_dir(spark, "gap_fill")
+    hourly = _hourly(spark, base)
+    first, last = hourly.agg(F.min(utc_hour_index()), F.max(utc_hour_index())).first()
+    points = G.with_area(hourly, T.meters(spark, base))
+    GF.estimate_missing(points, (first or 0, last or 0)).write.parquet(f"{out}/estimates")
+    estimates = spark.read.parquet(f"{out}/estimates")
+    known = points.select("node", "l1", F.col("data_time").alias("hour"), "u", F.lit(False).alias("estimated"))
+    known.unionByName(estimates.select("node", "l1", "hour", "u", F.lit(True).alias("estimated"))).write.parquet(f"{out}/hours")
+    return estimates
+
+
+# -- fits of all pairs on hourly values ------------------------------------------------
+
+def _hourly_points(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly means of all areas, written once: packing them into blocks reads them several times."""
+    path = f"{run_dir(spark, 'hourly_points')}/hours"
+    P.hourly_means(_points(spark, base, plausible=True)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def robust_line_fits(spark: SparkSession, base: str, d: float = 0.2) -> DataFrame:
+    """Line resistance and reactance of every meter pair, hardly moved by single faulty voltages."""
+    return LF.robust_line_fits(_hourly_points(spark, base), d)
+
+
+def fit_penalty_choice(spark: SparkSession, base: str) -> DataFrame:
+    """Per area the penalty strength whose line fits predict unseen days best.
+
+    All pairs' fits at their area's chosen strength are written beside the choice."""
+    out = run_dir(spark, "penalty_choice")
+    LF.penalised_line_fits(_hourly_points(spark, base)).write.parquet(f"{out}/candidates")
+    fits = spark.read.parquet(f"{out}/candidates")
+    LF.penalty_choice(fits).write.parquet(f"{out}/choice")
+    choice = spark.read.parquet(f"{out}/choice")
+    fits.join(choice.where("chosen"), ["area_id", "strength"], "left_semi").write.parquet(f"{out}/fits")
+    return choice
+
+
 # -- clustering -----------------------------------------------------------------
 
 def _area_points(spark: SparkSession, base: str, area_id: int | None) -> DataFrame:
