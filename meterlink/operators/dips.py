@@ -16,11 +16,12 @@ from meterlink.functions.readings import utc_day
 LEAST_SHARED = 60
 
 
-def meter_dips(rows: DataFrame, level: float) -> DataFrame:
-    """``area_id, node, l1, started, ended, lowest``: unbroken runs of readings below ``level`` times the usual voltage.
+def daily_runs(rows: DataFrame, level: float) -> DataFrame:
+    """Unbroken runs of a day's readings below ``level`` times the usual voltage, the meter's mean on that phase.
 
-    ``rows`` are validated readings with ``area_id``.  A run lasts until the meter's next reading on that phase,
-    or else until its last one.  ``lowest`` is the smallest share of the usual voltage, the meter's mean on that phase.
+    ``rows`` are validated readings with ``area_id``.  A run lasts from ``started`` until the meter's next reading on that
+    phase, or else its last one (``ended``).  ``lowest`` is the smallest share of the usual voltage, and ``opens_day``
+    and ``closes_day`` mark runs that hold a day's first or last reading.
     """
     meter, day = ["area_id", "node", "l1"], utc_day().alias("day")
     rows = rows.select(*meter, "data_time", "u", day)
@@ -34,18 +35,21 @@ def meter_dips(rows: DataFrame, level: float) -> DataFrame:
     low = F.col("u") < level * F.col("usual")
     marked = rows.join(days, [*meter, "day"]).withColumn("low", low).withColumn("next", F.lead("data_time").over(reading))
     starts = F.col("low") & ~F.coalesce(F.lag("low").over(reading), F.lit(False))
-    runs = marked.withColumn("run", F.count_if(starts).over(reading)).where("low").groupBy(*meter, "day", "run").agg(
+    return marked.withColumn("run", F.count_if(starts).over(reading)).where("low").groupBy(*meter, "day", "run").agg(
         F.min("data_time").alias("started"),
         F.max(F.coalesce("next", "next_day", "data_time")).alias("ended"),
         F.min(F.col("u") / F.col("usual")).alias("lowest"),
-        F.max(F.col("next").isNull()).alias("last_of_day"),
-        F.min("first").alias("first"),
+        F.max(F.col("data_time") == F.col("first")).alias("opens_day"),
+        F.max(F.col("next").isNull()).alias("closes_day"),
     )
 
-    # A run that ends where the next one starts goes on after midnight.  All others are complete.
-    at_midnight = F.col("last_of_day") | (F.col("started") == F.col("first"))
+
+def meter_dips(runs: DataFrame) -> DataFrame:
+    """``area_id, node, l1, started, ended, lowest``: the runs of :func:`daily_runs`, put together across midnights."""
+    meter = ["area_id", "node", "l1"]
+    at_midnight = F.col("opens_day") | F.col("closes_day")
     by_start = Window.partitionBy(*meter).orderBy("started")
-    goes_on = F.coalesce(F.lag("ended").over(by_start) == F.col("started"), F.lit(False)) & (F.col("started") == F.col("first"))
+    goes_on = F.col("opens_day") & F.coalesce(F.lag("ended").over(by_start) == F.col("started"), F.lit(False))
     crossing = runs.where(at_midnight).withColumn("dip", F.count_if(~goes_on).over(by_start))
     joined = crossing.groupBy(*meter, "dip").agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.min("lowest").alias("lowest"))
     return runs.where(~at_midnight).select(*meter, "started", "ended", "lowest").unionByName(joined.drop("dip"))
@@ -65,8 +69,8 @@ def _latest_so_far(rows: DataFrame, keys: list[str], value: Column, name: str, w
     return rows.join(before, [*keys, "day"]).withColumn(name, latest).drop("_value", "_before")
 
 
-def shared_dips(rows: DataFrame, level: float = 0.985) -> DataFrame:
-    """Per area and phase the dips that at least two meters share, directly or through other dips.
+def shared_dips(dips: DataFrame) -> DataFrame:
+    """Per area and phase those of :func:`meter_dips` that at least two meters share, directly or through other dips.
 
     Columns: area_id, l1, started_at, ended_at, n_meters, lowest.  A dip has no longest duration, and a missing hour
     doesn't end it.
@@ -74,7 +78,7 @@ def shared_dips(rows: DataFrame, level: float = 0.985) -> DataFrame:
     key = ["area_id", "l1"]
     # More than a minute in common: the same as any time in common once each dip ends a minute earlier.
     until = F.timestamp_micros(F.unix_micros("ended") - LEAST_SHARED * 1_000_000)
-    dips = meter_dips(rows, level).where(until > F.col("started")).withColumn("day", utc_day("started"))
+    dips = dips.where(until > F.col("started")).withColumn("day", utc_day("started"))
     dips = _latest_so_far(dips, key, until, "busy_until", with_own=False)
     opens = F.when(F.col("busy_until").isNull() | (F.col("busy_until") <= F.col("started")), F.col("started"))
     grouped = _latest_so_far(dips, key, opens, "started_at", with_own=True)

@@ -462,7 +462,11 @@ def transformer_load(spark: SparkSession, base: str) -> DataFrame:
 
 def shared_voltage_dips(spark: SparkSession, base: str, level: float = 0.985) -> DataFrame:
     """Voltage dips below ``level`` times the usual voltage that several meters of an area had together."""
-    return D.shared_dips(G.with_area(_clean(spark, base), T.meters(spark, base)), level)
+    out = run_dir(spark, "dips")
+    # Dips are few beside readings and read several times.
+    D.daily_runs(G.with_area(_clean(spark, base), T.meters(spark, base)), level).write.parquet(f"{out}/runs")
+    D.meter_dips(spark.read.parquet(f"{out}/runs")).write.parquet(f"{out}/dips")
+    return D.shared_dips(spark.read.parquet(f"{out}/dips"))
 
 
 def fill_reading_gaps(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,10 @@ START = dt.datetime(2026, 3, 2, 21)
 ROWS = "area_id long, node long, l1 string, data_time timestamp, u double"
 
 
+def shared(spark, rows):
+    return dips.shared_dips(dips.meter_dips(dips.daily_runs(spark.createDataFrame(rows, ROWS), 0.985)))
+
+
 def shared_by_brute_force(rows, level):
     """Every dip against every other, then sets by spreading from dip to dip."""
     found = []
@@ -53,7 +57,7 @@ def test_shared_dips_equal_brute_force_over_several_days(spark, seed):
             low = rng.random() < (0.9 if low else 0.07)
             rows.append((node % 2, node, "A", at, 215.0 - rng.random() if low else 230.0 + rng.random()))
             at += dt.timedelta(seconds=rng.choice([20, 60, 61, 3600, 3600, 7200, 90000 if rng.random() < 0.1 else 3600]))
-    got = dips.shared_dips(spark.createDataFrame(rows, ROWS)).collect()
+    got = shared(spark, rows).collect()
     want = shared_by_brute_force(rows, 0.985)
     assert want
     assert sorted((r["area_id"], r["started_at"], r["ended_at"], r["n_meters"], r["lowest"]) for r in got) == want
@@ -62,6 +66,6 @@ def test_shared_dips_equal_brute_force_over_several_days(spark, seed):
 def test_one_meter_alone_or_a_minute_in_common_is_no_shared_dip(spark):
     at = lambda s: START + dt.timedelta(seconds=s)
     rows = [(1, n, "A", at(s), u) for n, shift in ((1, 0), (2, 540)) for s, u in ((shift, 200.0), (shift + 600, 230.0), (5000, 230.0), (6000, 230.0))]
-    assert dips.shared_dips(spark.createDataFrame(rows, ROWS)).count() == 0
+    assert shared(spark, rows).count() == 0
     longer = [(a, n, p, t + dt.timedelta(seconds=1) if (n, t) == (1, at(600)) else t, u) for a, n, p, t, u in rows]
-    assert [(r["started_at"], r["ended_at"], r["n_meters"]) for r in dips.shared_dips(spark.createDataFrame(longer, ROWS)).collect()] == [(at(0), at(1140), 2)]
+    assert [(r["started_at"], r["ended_at"], r["n_meters"]) for r in shared(spark, longer).collect()] == [(at(0), at(1140), 2)]
