@@ -18,7 +18,7 @@ def donor_lines(points: DataFrame) -> DataFrame:
 
     ``points`` are hourly voltages with ``area_id``.  Every pair is compared once and read in both directions.
     """
-    moments = shared_points(points, by_phase=True, steady=STEADY, means=True).where(F.col("n") >= LEAST_SHARED_HOURS)
+    moments = shared_points(points, by_phase=True, steady=STEADY).where(F.col("n") >= LEAST_SHARED_HOURS)
     pairs = with_pearson(moments.withColumns({"var_x": F.col("vx"), "var_y": F.col("vy"), "both": F.col("cov")})).where("corr is not null")
 
     def line(meter: str, donor: str):

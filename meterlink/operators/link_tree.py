@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlink.functions.stats import STEADY, with_pearson
-from meterlink.operators.pairs import POINT_KEY, shared_points
+from meterlink.operators.pairs import shared_points
 
 # Meters of an area whose links with as many others are reduced in one task.
 TREE_BLOCK = 512
@@ -56,6 +56,6 @@ def strongest_links(links: DataFrame) -> DataFrame:
 
 def strongest_link_tree(hourly: DataFrame) -> DataFrame:
     """Per area the links of its tree: ``area_id, node_x, node_y, n, corr``, from hourly voltages with ``area_id``."""
-    moments = shared_points(hourly.repartition(*POINT_KEY), steady=STEADY)
+    moments = shared_points(hourly, steady=STEADY)
     pairs = with_pearson(moments)
     return strongest_links(pairs.select("area_id", "node_x", "node_y", F.col("n").cast("long").alias("n"), "corr"))
