@@ -10,6 +10,7 @@ import pytest
 
 from meterlink.operators import pair_moments as PM
 from meterlink.operators import pairs as P
+from meterlink.operators import regress as R
 
 POINTS = "area_id bigint, node bigint, l1 string, data_time timestamp, u double, ir double, ix double"
 
@@ -57,6 +58,7 @@ def test_copies_correlate_fully_and_constant_voltages_not_at_all(spark, rows):
 
 OPERATORS = {
     "corr_by_phase": P.corr_by_phase,
+    "regress_all_pairs": R.regress_all_pairs,
 }
 
 
