@@ -59,6 +59,7 @@ def test_copies_correlate_fully_and_constant_voltages_not_at_all(spark, rows):
 OPERATORS = {
     "corr_by_phase": P.corr_by_phase,
     "regress_all_pairs": R.regress_all_pairs,
+    "meter_impedance_summary": lambda points: R.meter_impedance_summary(R.regress_all_pairs(points)),
 }
 
 
