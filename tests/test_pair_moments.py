@@ -67,3 +67,19 @@ OPERATORS = {
 def test_shared_points_never_become_rows(spark, rows, name):
     plan = OPERATORS[name](spark.createDataFrame(rows, POINTS))._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join" in line and "data_time" in line]
+
+
+@pytest.mark.parametrize("block", [256, 4])
+def test_exact_pair_sums_shuffle_readings_only(spark, rows, monkeypatch, block):
+    from meterlink.streaming import feeds
+
+    monkeypatch.setattr(feeds, "SUM_BLOCK", block)
+    points = spark.createDataFrame([r for r in rows if r[1] != 4], POINTS)
+    sums = feeds._pair_sums(points, 1, 230.0)
+    got = {(r["node_x"], r["node_y"]): (r["n"], r["corr"]) for r in sums.withColumn("corr", feeds.corr_from_sums()).collect()}
+    want = {(r["node_x"], r["node_y"]): (r["n"], r["corr"]) for r in P.corr_upper(points).where("n > 0").collect()}
+    assert set(got) == set(want)
+    assert all(got[p][0] == want[p][0] and got[p][1] == pytest.approx(want[p][1], abs=1e-9) for p in want)
+    # Nothing is shuffled once rows of pairs exist.
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
