@@ -8,6 +8,7 @@ import itertools
 import numpy as np
 import pytest
 
+from meterlink.operators import gap_fill as GF
 from meterlink.operators import pair_moments as PM
 from meterlink.operators import pairs as P
 from meterlink.operators import regress as R
@@ -60,6 +61,7 @@ OPERATORS = {
     "corr_by_phase": P.corr_by_phase,
     "regress_all_pairs": R.regress_all_pairs,
     "meter_impedance_summary": lambda points: R.meter_impedance_summary(R.regress_all_pairs(points)),
+    "fill_reading_gaps": GF.donor_lines,
 }
 
 
