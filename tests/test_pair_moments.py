@@ -62,6 +62,7 @@ OPERATORS = {
     "regress_all_pairs": R.regress_all_pairs,
     "meter_impedance_summary": lambda points: R.meter_impedance_summary(R.regress_all_pairs(points)),
     "fill_reading_gaps": GF.donor_lines,
+    "corr_full": P.corr_full,
 }
 
 
