@@ -63,6 +63,7 @@ OPERATORS = {
     "meter_impedance_summary": lambda points: R.meter_impedance_summary(R.regress_all_pairs(points)),
     "fill_reading_gaps": GF.donor_lines,
     "corr_full": P.corr_full,
+    "top_correlated_pairs": lambda points: P.top_correlated_pairs(P.corr_upper(points)),
 }
 
 
