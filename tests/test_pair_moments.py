@@ -64,6 +64,7 @@ OPERATORS = {
     "fill_reading_gaps": GF.donor_lines,
     "corr_full": P.corr_full,
     "top_correlated_pairs": lambda points: P.top_correlated_pairs(P.corr_upper(points)),
+    "corr_upper": P.corr_upper,
 }
 
 
