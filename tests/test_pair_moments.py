@@ -65,6 +65,7 @@ OPERATORS = {
     "corr_full": P.corr_full,
     "top_correlated_pairs": lambda points: P.top_correlated_pairs(P.corr_upper(points)),
     "corr_upper": P.corr_upper,
+    "area_corr_summary": lambda points: P.area_corr_summary(points, P.corr_upper(points)),
 }
 
 
