@@ -66,6 +66,7 @@ OPERATORS = {
     "top_correlated_pairs": lambda points: P.top_correlated_pairs(P.corr_upper(points)),
     "corr_upper": P.corr_upper,
     "area_corr_summary": lambda points: P.area_corr_summary(points, P.corr_upper(points)),
+    "best_pair": lambda points: P.best_pair(P.corr_upper(points)),
 }
 
 
