@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from meterlink.operators import gap_fill as GF
+from meterlink.operators import link_tree as LT
 from meterlink.operators import pair_moments as PM
 from meterlink.operators import pairs as P
 from meterlink.operators import regress as R
@@ -67,6 +68,7 @@ OPERATORS = {
     "corr_upper": P.corr_upper,
     "area_corr_summary": lambda points: P.area_corr_summary(points, P.corr_upper(points)),
     "best_pair": lambda points: P.best_pair(P.corr_upper(points)),
+    "strongest_link_tree": LT.strongest_link_tree,
 }
 
 
