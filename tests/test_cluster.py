@@ -191,3 +191,10 @@ def test_merges_of_hourly_means_rest_on_many_points(spark, scratch):
     points = spark.createDataFrame(rows, "area_id long, node long, l1 string, data_time timestamp, u double, ir double, ix double")
     merges = CL.cluster(spark, hourly_means(points), f"{scratch}/hours").merges.collect()
     assert len(merges) == 6 and min(m["n"] for m in merges) >= 6
+
+
+def test_areas_that_fit_into_a_task_need_no_rounds(uninterrupted):
+    import os
+
+    assert not os.path.exists(f"{uninterrupted.state_dir}/rounds")
+    assert uninterrupted.rounds == 4
