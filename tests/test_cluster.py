@@ -198,3 +198,11 @@ def test_areas_that_fit_into_a_task_need_no_rounds(uninterrupted):
 
     assert not os.path.exists(f"{uninterrupted.state_dir}/rounds")
     assert uninterrupted.rounds == 4
+
+
+def test_roots_are_the_same_after_rounds_and_in_tasks(spark, points, uninterrupted, scratch, monkeypatch):
+    # Area 1 has six meters: two rounds, then the rest in a task.
+    monkeypatch.setattr(CL, "TASK_NODES", 4)
+    mixed = CL.cluster(spark, points, f"{scratch}/mixed")
+    assert _rows(mixed.roots, "area_id", "slot") == _rows(uninterrupted.roots, "area_id", "slot")
+    _same(_rows(mixed.secondary, "area_id", "DATA_ID"), _rows(uninterrupted.secondary, "area_id", "DATA_ID"))
