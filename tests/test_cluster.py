@@ -206,3 +206,10 @@ def test_roots_are_the_same_after_rounds_and_in_tasks(spark, points, uninterrupt
     mixed = CL.cluster(spark, points, f"{scratch}/mixed")
     assert _rows(mixed.roots, "area_id", "slot") == _rows(uninterrupted.roots, "area_id", "slot")
     _same(_rows(mixed.secondary, "area_id", "DATA_ID"), _rows(uninterrupted.secondary, "area_id", "DATA_ID"))
+
+
+def test_a_finished_clustering_is_read_and_not_repeated(spark, points, scratch, monkeypatch):
+    state = f"{scratch}/finished"
+    once = _rows(CL.cluster(spark, points, state).primary, "area_id", "DATA_ID")
+    monkeypatch.setattr(CL, "merge_areas", None)
+    assert _rows(CL.cluster(spark, points, state).primary, "area_id", "DATA_ID") == once
