@@ -213,3 +213,11 @@ def test_a_finished_clustering_is_read_and_not_repeated(spark, points, scratch,
     once = _rows(CL.cluster(spark, points, state).primary, "area_id", "DATA_ID")
     monkeypatch.setattr(CL, "merge_areas", None)
     assert _rows(CL.cluster(spark, points, state).primary, "area_id", "DATA_ID") == once
+
+
+def test_losses_with_real_currents_are_the_same_in_rounds_and_in_tasks(spark, points, scratch, monkeypatch):
+    in_tasks = CL.cluster(spark, points, f"{scratch}/tasks", real_currents=True)
+    monkeypatch.setattr(CL, "TASK_NODES", 2)
+    rounds = CL.cluster(spark, points, f"{scratch}/rounds", real_currents=True, compact_every=2)
+    _same(_rows(in_tasks.losses, "area_id", "DATA_ID"), _rows(rounds.losses, "area_id", "DATA_ID"))
+    _same(_rows(in_tasks.primary, "area_id", "DATA_ID"), _rows(rounds.primary, "area_id", "DATA_ID"))
