@@ -35,6 +35,8 @@ _SIGNS = str.maketrans("013457@$!", "oieastasi")
 _WORD = re.compile(r"[^\W_][\w@$!*'-]*")
 #: At most so many learnt words and word beginnings are kept.
 TERMS = 50_000
+#: Terms that a task counts, and words whose weight it remembers, before it starts afresh.
+REMEMBERED = 50_000
 _STRONG, _MILD = log(20), log(5)
 FEATURES = (
     "strong_density", "mild_density", "strongest", "strongest_five", "distinct_strong", "insult_density", "second_person_density",
@@ -69,7 +71,7 @@ class Lexicon:
                     odds = (a + 0.5) / (self.toxic - own[0] + 1) * (self.other - own[1] + 1) / (b + 0.5)
                     best = max(best, log(odds))
         if label is None:
-            if len(self._known) > 300_000:
+            if len(self._known) >= REMEMBERED:
                 self._known.clear()
             self._known[word] = best
         return best
@@ -78,13 +80,20 @@ class Lexicon:
 def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Count terms in the labelled documents; keep the most telling ones."""
 
+    def table(found: tuple[Counter, Counter]) -> pa.RecordBatch:
+        every = list(found[0].keys() | found[1].keys())
+        return pa.RecordBatch.from_arrays([pa.array(every, pa.string()), *(pa.array([c[t] for t in every], pa.int64()) for c in found[::-1])], ["term", "a", "b"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
-            for text, y in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found[y == 1].update({t for w in set(_WORD.findall(text.lower())) for t in terms(w)})
-        every = list(found[0] | found[1])
-        yield pa.RecordBatch.from_arrays([pa.array(every, pa.string()), *(pa.array([c[t] for t in every], pa.int64()) for c in found[::-1])], ["term", "a", "b"])
+            for text, y in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                found[y == 1].update({t for w in set(_WORD.findall(text.as_py().lower())) for t in terms(w)})
+                # Counts in parts are summed up later, so a task never holds all its terms.
+                if len(found[0]) + len(found[1]) >= REMEMBERED:
+                    yield table(found)
+                    found = (Counter(), Counter())
+        yield table(found)
 
     n = {r["y"]: r["n"] for r in sample.groupBy("y").agg(F.count("*").alias("n")).collect()}
     toxic, other = n.get(1.0, 0), n.get(0.0, 0)

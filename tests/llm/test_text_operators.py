@@ -439,3 +439,15 @@ def test_factorisation_machine_scores_by_its_definition_and_learns(spark, odd, e
     assert sum((r.score >= 0.5) == (r.row.doc_id < 150) for r in rows) >= 98
     assert all(0 <= r.score <= 1 for r in model.score(odd).collect())
     assert model.score(empty).count() == 0
+
+
+def test_lexicon_is_the_same_however_few_terms_a_task_holds(spark, monkeypatch):
+    rows = [(" ".join(words(20, i % 7) + words(3, 100 + i)), float(i % 7 < 2)) for i in range(60)]
+    sample = spark.createDataFrame(rows, "text string, y double").coalesce(1)
+    whole = toxicity.learn_lexicon(sample)
+    monkeypatch.setattr(toxicity, "REMEMBERED", 50)
+    parts = toxicity.learn_lexicon(sample)
+    assert whole.counts and parts.counts == whole.counts
+    for w in words(500, 1):
+        parts.weight(w)
+    assert len(parts._known) <= 50
