@@ -92,3 +92,32 @@ def test_exact_pair_sums_shuffle_readings_only(spark, rows, monkeypatch, block):
     # Nothing is shuffled once rows of pairs exist.
     plan = sums._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("Generate")]
+
+
+@pytest.mark.parametrize("block", [256, 3])
+def test_missing_hours_take_the_closest_neighbour_without_a_row_for_each(spark, monkeypatch, block):
+    monkeypatch.setattr(GF, "BLOCK_METERS", block)
+    # Made-up hourly voltages: the higher the meter's id, the less it follows the others; 8 is a copy of 7.
+    rng, start = np.random.default_rng(7), dt.datetime(2026, 3, 2)
+    source, volts = 230 + rng.normal(0, 2, 60), {}
+    for node in range(1, 9):
+        u = volts[7] if node == 8 else source + rng.normal(0, 0.2 * node, 60)
+        volts[node] = u.copy()
+    missing = {n: {h for h in range(1, 59) if rng.random() < 0.4 and n != 4} for n in volts}
+    rows = [(1, n, "A", start + dt.timedelta(hours=h), float(u[h]), 1.0, 1.0) for n, u in volts.items() for h in range(60) if h not in missing[n]]
+    first = int((start - dt.datetime(1970, 1, 1)).total_seconds()) // 3600
+    estimates = GF.estimate_missing(spark.createDataFrame(rows, POINTS), (first, first + 59))
+    got = {(r["node"], (r["hour"] - start).total_seconds() // 3600): r for r in estimates.collect()}
+    assert set(got) == {(n, h) for n, hours in missing.items() for h in hours}
+    for (node, hour), r in got.items():
+        lines = []
+        for donor in volts:
+            both = [h for h in range(60) if h not in missing[node] | missing[donor]]
+            if donor != node and hour not in missing[donor] and len(both) >= 24:
+                x, y = volts[donor][both], volts[node][both]
+                slope = np.cov(x, y, bias=True)[0, 1] / x.var()
+                lines.append((-round(np.corrcoef(x, y)[0, 1], 12), donor, y.mean() + slope * (volts[donor][int(hour)] - x.mean())))
+        corr, donor, u = min(lines)
+        assert (r["donor"], r["corr"], r["u"]) == (donor, pytest.approx(-corr), pytest.approx(u))
+    plan = estimates._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join Inner" in line and "data_time" in line]
